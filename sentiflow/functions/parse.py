@@ -27,13 +27,13 @@ def _col(c: Column | str) -> Column:
 def decimal_or_null(value: Column | str) -> Column:
     """The value as double when it spells a decimal number, else NULL."""
     v = _col(value).cast("string")
-    return F.when(v.rlike(_DECIMAL), F.regexp_extract(v, _DECIMAL, 1).cast("double"))
+    return F.nullif(F.regexp_extract(v, _DECIMAL, 1), F.lit("")).cast("double")
 
 
 def plain_int_or_null(value: Column | str, type_: str = "bigint") -> Column:
     """The value as an integer when it is plain ASCII digits (spaces trimmed), else NULL."""
     v = _col(value).cast("string")
-    return F.when(v.rlike(_PLAIN_INT), F.regexp_extract(v, _PLAIN_INT, 1).try_cast(type_))
+    return F.nullif(F.regexp_extract(v, _PLAIN_INT, 1), F.lit("")).try_cast(type_)
 
 
 def binary_class_or_null(value: Column | str) -> Column:
