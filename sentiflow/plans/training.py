@@ -176,7 +176,5 @@ def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     t = train_for(spark, data_dir)
     lines = read_table(spark, data_dir, STREAM_LINES).select(
         "line_id", F.col("text").alias(FE.TEXT))
-    feats = FE.featurize(t.features_model, lines.withColumn("_text", F.col(FE.TEXT)),
-                         ["line_id", "_text"])
-    scored = MO.score(t.classifiers, feats, ["line_id", "_text"])
-    return scored.select("model", "line_id", F.col("_text").alias("sentences"), "prediction")
+    feats = FE.featurize(t.features_model, lines, ["line_id", FE.TEXT])
+    return MO.score(t.classifiers, feats, ["line_id", FE.TEXT])

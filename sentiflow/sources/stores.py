@@ -1,10 +1,11 @@
-"""Stores written by the streaming job and read back by finalisation.
-
-Word partials and predictions are written per micro-batch into folders keyed
-by `batch_id` with dynamic partition overwrite, so a replayed batch replaces
-its earlier copy instead of adding to it.  Readers keep only batches listed in
-the commit log, which the job writes last for every batch whose outputs all
-succeeded; a batch that failed half-way contributes nothing.
+"""Stores of word partials, predictions, dead letters and exported totals.
+
+The streaming job writes Parquet per micro-batch into folders keyed by
+`batch_id` with dynamic partition overwrite, so a replayed batch replaces its
+earlier copy instead of adding to it.  Readers keep only batches whose commit
+marker says `ok`; the marker is written last, so a batch that failed half-way
+contributes nothing.  Predictions are exported as CSV (one folder, and after
+compaction one file, per model) and word totals as one ranked TSV file.
 """
 
 from __future__ import annotations
@@ -30,31 +31,65 @@ def write_word_partials(partials: DataFrame, root: str) -> None:
     _overwrite_partitions(partials, f"{root}/word_partials", "parquet", ["batch_id"])
 
 
-def write_commit(spark: SparkSession, root: str, batch_id: int, rows: int, status: str) -> None:
+def write_commit(spark: SparkSession, root: str, batch_id: int, status: str) -> None:
     """Record that a batch finished (`ok`) or was set aside (`failed`)."""
     marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                   F.lit(rows).cast("bigint").alias("rows"),
                                    F.lit(status).alias("status"))
     _overwrite_partitions(marker.coalesce(1), f"{root}/commits", "parquet", ["batch_id"])
 
 
+def batch_status(spark: SparkSession, root: str) -> DataFrame:
+    """Final status of every batch that had rows: batch_id, status."""
+    try:
+        return spark.read.parquet(f"{root}/commits").select("batch_id", "status")
+    except AnalysisException:
+        return spark.createDataFrame([], "batch_id bigint, status string")
+
+
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batches whose outputs all succeeded: batch_id."""
+    """Batches whose outputs all succeeded: batch_id (one small row per batch)."""
+    return batch_status(spark, root).where(F.col("status") == "ok").select("batch_id")
+
+
+def _committed(spark: SparkSession, root: str, folder: str, empty_schema: str) -> DataFrame:
     try:
-        commits = spark.read.parquet(f"{root}/commits")
+        rows = spark.read.parquet(f"{root}/{folder}")
     except AnalysisException:
-        return spark.createDataFrame([], "batch_id bigint")
-    return commits.where(F.col("status") == "ok").select("batch_id").distinct()
+        return spark.createDataFrame([], empty_schema)
+    return rows.join(F.broadcast(committed_batches(spark, root)), "batch_id", "left_semi")
 
 
 def read_word_partials(spark: SparkSession, root: str) -> DataFrame:
     """Word partials of committed batches: batch_id, datetime, word, count."""
+    return _committed(spark, root, "word_partials",
+                      "batch_id bigint, datetime string, word string, count bigint")
+
+
+def write_batch_predictions(scored: DataFrame, root: str) -> None:
+    """Store one batch's predictions under model=<name>/batch_id=<n>; replays replace."""
+    _overwrite_partitions(scored, f"{root}/predictions", "parquet", ["model", "batch_id"])
+
+
+def read_committed_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of committed batches: model, batch_id, line_id, datetime, sentences, prediction."""
+    return _committed(spark, root, "predictions",
+                      "model string, batch_id bigint, line_id bigint, datetime string, "
+                      "sentences string, prediction double")
+
+
+def write_dead_letters(rows: DataFrame, root: str) -> None:
+    """Store a failed batch's rows with its error under batch_id=<n>."""
+    _overwrite_partitions(rows, f"{root}/dead_letters", "parquet", ["batch_id"])
+
+
+def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of batches that finally failed: batch_id, error and the batch's columns."""
     try:
-        parts = spark.read.parquet(f"{root}/word_partials")
+        rows = spark.read.parquet(f"{root}/dead_letters")
     except AnalysisException:
-        return spark.createDataFrame([], "batch_id bigint, datetime string, word string, count bigint")
-    ok = committed_batches(spark, root)
-    return parts.join(F.broadcast(ok), "batch_id", "left_semi")
+        return spark.createDataFrame([], "batch_id bigint, error string")
+    failed = batch_status(spark, root).where(F.col("status") == "failed").select("batch_id")
+    return rows.join(F.broadcast(failed), "batch_id", "left_semi")
 
 
 def append_predictions(scored: DataFrame, root: str) -> None:
@@ -66,16 +101,6 @@ def append_predictions(scored: DataFrame, root: str) -> None:
      .csv(root))
 
 
-def write_batch_predictions(scored: DataFrame, root: str) -> None:
-    """Store one batch's predictions as CSV under model=<name>/batch_id=<n>; replays replace."""
-    _overwrite_partitions(
-        scored.select("model", "batch_id", "datetime", "sentences",
-                      F.col("prediction").cast("string")),
-        f"{root}/predictions", "csv", ["model", "batch_id"],
-        sep=",", escape='"', quote='"', header="false",
-        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-
-
 def read_predictions(spark: SparkSession, path: str, models: list[str] | None = None) -> DataFrame:
     """Prediction CSV files below `path` (partitioned by model): model, datetime, sentences, prediction.
 
@@ -87,16 +112,6 @@ def read_predictions(spark: SparkSession, path: str, models: list[str] | None =
     return df
 
 
-def read_committed_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions of committed batches: model, batch_id, datetime, sentences, prediction."""
-    try:
-        df = read_delimited(spark, f"{root}/predictions", header=False, schema=PREDICTION_SCHEMA)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "model string, batch_id bigint, datetime string, sentences string, prediction string")
-    return df.join(F.broadcast(committed_batches(spark, root)), "batch_id", "left_semi")
-
-
 def compact_predictions(spark: SparkSession, parts_path: str, out_path: str,
                         models: list[str] | None = None) -> DataFrame:
     """One merged CSV file per model from its part files; parts are kept.
@@ -105,14 +120,23 @@ def compact_predictions(spark: SparkSession, parts_path: str, out_path: str,
     `out_path` is replaced (dynamic overwrite), leaving other models' merged
     files alone.
     """
-    parts = read_predictions(spark, parts_path, models).select(
-        "model", "datetime", "sentences", "prediction")
-    (parts.repartition("model").write.mode("overwrite")
+    parts = read_predictions(spark, parts_path, models)
+    write_merged_predictions(parts, out_path)
+    return read_predictions(spark, out_path, models)
+
+
+def write_merged_predictions(rows: DataFrame, out_path: str) -> None:
+    """One CSV file per model (datetime, sentences, prediction; no header) under model=<name>.
+
+    Rows are grouped by model in one shuffle; each model's folder is replaced
+    (dynamic overwrite), other models' merged files are left alone.
+    """
+    (rows.select("model", "datetime", "sentences", F.col("prediction").cast("string"))
+     .repartition("model").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("model")
      .options(sep=",", escape='"', quote='"', header="false",
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(out_path))
-    return read_predictions(spark, out_path, models)
 
 
 def export_ranked_totals(totals: DataFrame, path: str) -> None:
