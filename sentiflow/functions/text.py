@@ -66,10 +66,15 @@ def drop_stop_words(words: Column | str, stop_words=ENGLISH_STOP_WORDS) -> Colum
 
 
 def bigrams(words: Column | str) -> Column:
-    """Neighbouring tokens joined by one space; fewer than two tokens give []."""
+    """Neighbouring tokens joined by one space; fewer than two tokens give [].
+
+    The two shifted slices are zipped, so the token list is an ordinary
+    argument (computed once per row), never captured inside the lambda.
+    """
     w = _col(words)
-    tail = F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0)))
-    return F.transform(tail, lambda x, i: F.concat(w[i], F.lit(" "), x))
+    n = F.greatest(F.size(w) - 1, F.lit(0))
+    return F.zip_with(F.slice(w, 1, n), F.slice(w, 2, n),
+                      lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def counted_words(text: Column | str, min_length: int = MIN_WORD_LENGTH,

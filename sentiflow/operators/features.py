@@ -21,14 +21,16 @@ from ..functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
 TEXT = "sentences"
 FEATURES = "vectors"
 
-# Rows of training text per Word2Vec training partition.  Up to this many
-# rows train in one task as with MLlib's default; larger corpora are split so
-# that no single task trains on everything.
-ROWS_PER_EMBEDDING_PARTITION = 500_000
+# Rows of training text per Word2Vec training partition.  Small corpora train
+# in one task as with MLlib's default; larger ones are split (MLlib averages
+# the partitions' vectors after each iteration) so that no single task
+# trains on everything.  The count is capped by the cluster's parallelism.
+ROWS_PER_EMBEDDING_PARTITION = 10_000
 
 
-def embedding_partitions(rows: int, rows_per_partition: int = ROWS_PER_EMBEDDING_PARTITION) -> int:
-    return max(1, -(-rows // rows_per_partition))
+def embedding_partitions(rows: int, max_partitions: int,
+                         rows_per_partition: int = ROWS_PER_EMBEDDING_PARTITION) -> int:
+    return max(1, min(-(-rows // rows_per_partition), max_partitions))
 
 
 def feature_pipeline(seed: int = 42, word_size: int = 3, bigram_size: int = 6,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import wordstats as W
+from ..operators.partitioning import spread
 from ..session import new_run_dir
 from ..sources.stores import export_ranked_totals, read_ranked_totals
 from ..sources.tables import STREAM_LINES, WORD_TALLIES, read_table
@@ -28,7 +29,7 @@ def finalize_word_counts(spark: SparkSession, data_dir: str, out_path: str | Non
     """Stored partials of earlier runs plus the stream's counts, exported ranked: word, count."""
     out_path = out_path or new_run_dir(spark, "final-totals")
     earlier = W.partial_totals(read_table(spark, data_dir, WORD_TALLIES))
-    current = W.word_counts(read_table(spark, data_dir, STREAM_LINES), "text")
+    current = W.word_counts(spread(read_table(spark, data_dir, STREAM_LINES)), "text")
     finalize_totals(earlier, current, out_path)
     return read_ranked_totals(spark, out_path).select("word", "count")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import uploads as U
+from ..operators.partitioning import spread
 from ..session import new_run_dir
 from ..sources.delimited import read_delimited, write_delimited
 from ..sources.tables import TRAIN_MESSAGES, UPLOAD_LINES, read_table
@@ -14,7 +15,7 @@ TRAIN_SCHEMA = "item_id bigint, sentiment string, sentiment_source string, senti
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.classify_records(read_table(spark, data_dir, UPLOAD_LINES))
+    return U.classify_records(spread(read_table(spark, data_dir, UPLOAD_LINES)))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def imported_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def upload_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file: columns, records, blank, malformed, bad_label, kept."""
-    lines = read_table(spark, data_dir, UPLOAD_LINES)
+    lines = spread(read_table(spark, data_dir, UPLOAD_LINES))
     return U.file_summary(lines, U.classify_records(lines))
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..operators.partitioning import spread
 from ..sources.tables import TRAIN_MESSAGES, read_table
 from .sqltext import STOP_LIST, tokens_sql
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TRAIN_MESSAGES).select("item_id", "sentiment_text")
+    return spread(read_table(spark, data_dir, TRAIN_MESSAGES)).select("item_id", "sentiment_text")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from ..operators import features as FE
 from ..operators import labels as L
 from ..operators import metrics as M
 from ..operators import models as MO
+from ..operators.partitioning import spread
 from ..session import shared_dir
 from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, read_table
 
@@ -46,7 +47,7 @@ def models_dir(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled training rows: item_id, label, sentences (NULL text as '')."""
-    return L.training_set(read_table(spark, data_dir, TRAIN_MESSAGES))
+    return L.training_set(spread(read_table(spark, data_dir, TRAIN_MESSAGES)))
 
 
 def _estimator(name: str, n_features: int, n_classes: int, seed: int):
@@ -70,7 +71,8 @@ def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
     pipe_path = f"{store}/features"
     refit_all = refit or not MO.is_stored(spark, pipe_path)
     pipe = MO.fit_or_load(
-        spark, FE.feature_pipeline(seed, num_partitions=FE.embedding_partitions(n)),
+        spark, FE.feature_pipeline(seed, num_partitions=FE.embedding_partitions(
+            n, spark.sparkContext.defaultParallelism)),
         FE.with_text(train), pipe_path, "PipelineModel", refit_all)
     feats = FE.featurize(pipe, train, ["label"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -96,9 +98,10 @@ def train_for(spark: SparkSession, data_dir: str, models=MAIN_MODELS, refit: boo
     return train(spark, training_rows(spark, data_dir), models_dir(spark, data_dir), models, refit)
 
 
-def training_predictions(spark: SparkSession, data_dir: str, models=MAIN_MODELS) -> DataFrame:
+def training_predictions(spark: SparkSession, data_dir: str, models=MAIN_MODELS,
+                         trained: Trained | None = None) -> DataFrame:
     """Every training row scored by each model: model, item_id, label, prediction."""
-    t = train_for(spark, data_dir, models)
+    t = trained or train_for(spark, data_dir, models)
     rows = training_rows(spark, data_dir)
     feats = FE.featurize(t.features_model, rows, ["item_id", "label"])
     if "LinearSVCModel" in models:
@@ -140,7 +143,7 @@ def train_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the feature model and the three classifiers; report per model:
     model, training_rows, label_count, training_accuracy."""
     t = train_for(spark, data_dir)
-    scored = training_predictions(spark, data_dir)
+    scored = training_predictions(spark, data_dir, trained=t)
     totals = M.model_totals(M.confusion(scored))
     return totals.select("model", F.lit(t.training_rows).cast("bigint").alias("training_rows"),
                          F.lit(len(t.labels)).cast("bigint").alias("label_count"),
@@ -174,7 +177,7 @@ def bigram_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received line scored by each stored model: model, line_id, sentences, prediction."""
     t = train_for(spark, data_dir)
-    lines = read_table(spark, data_dir, STREAM_LINES).select(
+    lines = spread(read_table(spark, data_dir, STREAM_LINES)).select(
         "line_id", F.col("text").alias(FE.TEXT))
     feats = FE.featurize(t.features_model, lines, ["line_id", FE.TEXT])
     return MO.score(t.classifiers, feats, ["line_id", FE.TEXT])

@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import utc_day
 from ..operators import labels as L
+from ..operators.partitioning import spread
 from ..operators import wordstats as W
 from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, WORD_TALLIES, read_table
 from .sqltext import counted_words_sql, decimal_sql, plain_int_sql, tokens_sql
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, STREAM_LINES)
+    return spread(read_table(spark, data_dir, STREAM_LINES))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.training_set(read_table(spark, data_dir, TRAIN_MESSAGES))
+    return L.training_set(spread(read_table(spark, data_dir, TRAIN_MESSAGES)))
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency of counted words over all training messages: word, count."""
-    msgs = read_table(spark, data_dir, TRAIN_MESSAGES)
+    msgs = spread(read_table(spark, data_dir, TRAIN_MESSAGES))
     return W.word_counts(msgs, "sentiment_text")
 
 

@@ -76,7 +76,8 @@ def test_feature_invariants(spark):
     assert arr.shape[1] == 9
     for j in range(9):
         col = arr[:, j]
-        assert (col.min() == 0.0 and col.max() == 1.0) or np.allclose(col, 0.5)
+        spans = abs(col.min()) < 1e-12 and abs(col.max() - 1.0) < 1e-12
+        assert spans or np.allclose(col, 0.5)
     model = training.train_for(spark, data_dir, ()).features_model
     with_text = FE.featurize(model, training.training_rows(spark, data_dir), ["sentences"])
     by_text = {}
