@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import labels as L
 from ..session import new_run_dir
@@ -62,3 +63,21 @@ LABEL_SET_SQL = f"SELECT DISTINCT label FROM ({TRAINING_SET_SQL}) ORDER BY label
 LABEL_DISTRIBUTION_SQL = f"""
 SELECT label, count(*)::BIGINT AS samples FROM ({TRAINING_SET_SQL}) GROUP BY label
 """
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training items whose rows carry more than one numeric label (re-uploads that flip a label):
+    item_id, rows, labels, positive_share (percent of the item's rows labelled 1)."""
+    train = L.training_set(_raw(spark, data_dir))
+    per_item = train.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.size(F.collect_set("label")).alias("labels"),
+        (100.0 * F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0))).alias("positive_share"))
+    return per_item.where(F.col("labels") > 1)
+
+
+LABEL_CONFLICTS_SQL = f"""
+SELECT item_id, count(*)::BIGINT AS rows, count(DISTINCT label)::INTEGER AS labels,
+       100.0 * avg(CASE WHEN label = 1.0 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM ({TRAINING_SET_SQL}) GROUP BY item_id HAVING count(DISTINCT label) > 1
+"""

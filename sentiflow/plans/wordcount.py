@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import utc_day
 from ..operators import labels as L
 from ..operators.partitioning import spread
+from ..operators.ranking import top_rows
 from ..operators import wordstats as W
 from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, WORD_TALLIES, read_table
 from .sqltext import counted_words_sql, decimal_sql, plain_int_sql, tokens_sql
@@ -78,6 +79,17 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.approx_top_words(_stream(spark, data_dir), "text", 100)
 
 
+def repeated_stream_texts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k texts received most often (hot promotional or spam lines): rank, text, lines.
+
+    Texts are grouped with partial aggregation, so a text carried by a large
+    share of all lines costs one row per task before the shuffle.
+    """
+    counts = _stream(spark, data_dir).groupBy("text").agg(F.count(F.lit(1)).alias("lines"))
+    order = [F.col("lines").desc(), F.col("text").asc()]
+    return top_rows(counts, order, k).select(F.col("rank").cast("int"), "text", "lines")
+
+
 def read_word_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored word partials with integer counts: run_id, batch_id, word, count."""
     return W.parsed_partials(read_table(spark, data_dir, WORD_TALLIES))
@@ -154,3 +166,10 @@ FROM (SELECT run_id, word, {plain_int_sql('count')} AS n FROM word_tallies)
 WHERE word IS NOT NULL AND n IS NOT NULL
 GROUP BY run_id, word
 """
+
+REPEATED_STREAM_TEXTS_SQL = """
+SELECT rank::INTEGER AS rank, text, lines FROM (
+  SELECT text, count(*)::BIGINT AS lines, row_number() OVER (ORDER BY count(*) DESC, text) AS rank
+  FROM stream_lines GROUP BY text)
+WHERE rank <= 20
+"""
