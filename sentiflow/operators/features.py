@@ -9,6 +9,9 @@ embedding -> concatenation, word part first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (MinMaxScaler, NGram, RegexTokenizer, StopWordsRemover,
                                 VectorAssembler, Word2Vec)
@@ -56,6 +59,36 @@ def feature_pipeline(seed: int = 42, word_size: int = 3, bigram_size: int = 6,
                             word_scaler, bigram_scaler, assembler])
 
 
+def _fit_together(estimators, df: DataFrame) -> list:
+    """Fit independent estimators on the same data from parallel threads."""
+    with ThreadPoolExecutor(max_workers=len(estimators)) as pool:
+        return list(pool.map(inheritable_thread_target(lambda e: e.fit(df)), estimators))
+
+
+def fit_feature_model(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
+    """Fit the feature pipeline: the same model `pipeline.fit(df)` gives, with less work.
+
+    The token stages run once on persisted rows instead of once per later
+    stage, the two embeddings are fitted together, and so are the two scalers.
+    """
+    (tokenizer, remover, ngrams, word_vectors, bigram_vectors,
+     word_scaler, bigram_scaler, assembler) = pipeline.getStages()
+    prepared = ngrams.transform(remover.transform(tokenizer.transform(df)))
+    prepared = prepared.select("ngrams", "filtered").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        words_model, grams_model = _fit_together([word_vectors, bigram_vectors], prepared)
+        vectors = grams_model.transform(words_model.transform(prepared)).select("vfiltered", "vngrams")
+        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            word_scale, gram_scale = _fit_together([word_scaler, bigram_scaler], vectors)
+        finally:
+            vectors.unpersist()
+    finally:
+        prepared.unpersist()
+    return PipelineModel(stages=[tokenizer, remover, ngrams, words_model, grams_model,
+                                 word_scale, gram_scale, assembler])
+
+
 def with_text(df: DataFrame, text_col: str = TEXT) -> DataFrame:
     """NULL text is treated as empty text (the tokenizer rejects NULL)."""
     return df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))

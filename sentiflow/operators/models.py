@@ -84,11 +84,14 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 
 def fit_or_load(spark: SparkSession, estimator: Estimator, df: DataFrame, path: str, kind: str,
-                refit: bool = False):
-    """Load the model stored at `path`; fit it on `df` and store it when absent or on refit."""
+                refit: bool = False, fit=None):
+    """Load the model stored at `path`; fit it on `df` and store it when absent or on refit.
+
+    `fit`, when given, replaces `estimator.fit` (for estimators fitted in stages).
+    """
     if not refit and is_stored(spark, path):
         return load_model(path, kind)
-    model = estimator.fit(df)
+    model = fit(estimator, df) if fit is not None else estimator.fit(df)
     save_model(model, path)
     return model
 

@@ -73,22 +73,24 @@ def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
     pipe = MO.fit_or_load(
         spark, FE.feature_pipeline(seed, num_partitions=FE.embedding_partitions(
             n, spark.sparkContext.defaultParallelism)),
-        FE.with_text(train), pipe_path, "PipelineModel", refit_all)
+        FE.with_text(train), pipe_path, "PipelineModel", refit_all, fit=FE.fit_feature_model)
     feats = FE.featurize(pipe, train, ["label"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = tuple(sorted(r[0] for r in feats.select("label").distinct().collect()))
         n_classes = max(len(labels), int(max(labels)) + 1)
         n_features = len(feats.select(FE.FEATURES).first()[0])
         trained = Trained(pipe, {}, n, labels)
-        for name in models:
+
+        def fit_one(name):
             data = feats
             if name == "LinearSVCModel":
                 data = feats.where(F.col("label").isin(0.0, 1.0))
             if name == "NaiveBayesModel":
                 data = feats.withColumn(MO.CLIPPED, FE.clip_negative(FE.FEATURES))
-            trained.classifiers[name] = MO.fit_or_load(
-                spark, _estimator(name, n_features, n_classes, seed), data,
-                f"{store}/{name}", name, refit_all)
+            return MO.fit_or_load(spark, _estimator(name, n_features, n_classes, seed), data,
+                                  f"{store}/{name}", name, refit_all)
+
+        trained.classifiers = {name: fit_one(name) for name in models}
         return trained
     finally:
         feats.unpersist()
