@@ -96,8 +96,20 @@ def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
         feats.unpersist()
 
 
+# Models loaded or fitted in this process, by Spark application, store and model set.
+_LOADED: dict[tuple, Trained] = {}
+
+
 def train_for(spark: SparkSession, data_dir: str, models=MAIN_MODELS, refit: bool = False) -> Trained:
-    return train(spark, training_rows(spark, data_dir), models_dir(spark, data_dir), models, refit)
+    """The models of a data folder: fitted once, then loaded, then kept for the session."""
+    store = models_dir(spark, data_dir)
+    key = (spark.sparkContext.applicationId, store, tuple(models))
+    if refit or key not in _LOADED:
+        if refit:
+            for k in [k for k in _LOADED if k[1] == store]:
+                del _LOADED[k]
+        _LOADED[key] = train(spark, training_rows(spark, data_dir), store, models, refit)
+    return _LOADED[key]
 
 
 def training_predictions(spark: SparkSession, data_dir: str, models=MAIN_MODELS,
