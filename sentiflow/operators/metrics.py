@@ -52,8 +52,14 @@ def model_totals(conf: DataFrame) -> DataFrame:
     return agg.withColumn("accuracy", 100.0 * F.try_divide(F.col("correct").cast("double"), F.col("rows")))
 
 
-def label_counts(conf: DataFrame) -> DataFrame:
-    """Per model and label seen in either column: tp, actual, predicted."""
+def label_stats(conf: DataFrame) -> DataFrame:
+    """Per model and label (NULL label included): tp, actual, predicted, plus the model's
+    rows and correct.
+
+    Every confusion cell contributes its rows to its true label and to its
+    predicted label; the model's totals are window sums over its labels, so
+    no query needs to join two branches of the same scan.
+    """
     parts = F.array(
         F.struct(F.col("label").alias("l"), F.col("rows").alias("actual"),
                  F.lit(0).cast("bigint").alias("predicted"),
@@ -61,11 +67,20 @@ def label_counts(conf: DataFrame) -> DataFrame:
                   .otherwise(F.lit(0)).cast("bigint").alias("tp")),
         F.struct(F.col("prediction").alias("l"), F.lit(0).cast("bigint").alias("actual"),
                  F.col("rows").alias("predicted"), F.lit(0).cast("bigint").alias("tp")))
-    exploded = conf.select("model", F.explode(parts).alias("p")).where(F.col("p.l").isNotNull())
-    return exploded.groupBy("model", F.col("p.l").alias("label")).agg(
-        F.sum("p.tp").cast("bigint").alias("tp"),
-        F.sum("p.actual").cast("bigint").alias("actual"),
-        F.sum("p.predicted").cast("bigint").alias("predicted"))
+    per_label = (conf.select("model", F.explode(parts).alias("p"))
+                 .groupBy("model", F.col("p.l").alias("label")).agg(
+                     F.sum("p.tp").cast("bigint").alias("tp"),
+                     F.sum("p.actual").cast("bigint").alias("actual"),
+                     F.sum("p.predicted").cast("bigint").alias("predicted")))
+    w = Window.partitionBy("model")
+    return (per_label.withColumn("rows", F.sum("actual").over(w))
+            .withColumn("correct", F.sum("tp").over(w)))
+
+
+def label_counts(conf: DataFrame) -> DataFrame:
+    """Per model and label seen in either column: tp, actual, predicted."""
+    return label_stats(conf).where(F.col("label").isNotNull()).select(
+        "model", "label", "tp", "actual", "predicted")
 
 
 def _pct(num: str, den: str):
@@ -95,25 +110,24 @@ def f_scores(counts: DataFrame, betas: Sequence[float] = (1.0, 2.0)) -> DataFram
                             f_beta(beta=F.col("beta")).alias("f"))
 
 
-def majority(counts: DataFrame) -> DataFrame:
-    """Most frequent true label per model (ties to the smaller): model, majority_label, majority_rows."""
-    w = Window.partitionBy("model").orderBy(F.col("actual").desc(), F.col("label").asc())
-    return (counts.where(F.col("actual") > 0)
-            .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select("model", F.col("label").alias("majority_label"),
-                    F.col("actual").alias("majority_rows")))
+def _majority_rows(w: Window):
+    """Rows of the most frequent non-null true label of the window's model (0 if none)."""
+    return F.coalesce(F.max(F.when(F.col("label").isNotNull(), F.col("actual"))).over(w), F.lit(0))
 
 
 def majority_baseline(conf: DataFrame) -> DataFrame:
-    """Per model: rows, accuracy, majority_label, baseline, lift."""
-    totals = model_totals(conf)
-    maj = majority(label_counts(conf))
-    out = totals.join(maj, "model", "left")
-    baseline = 100.0 * F.try_divide(F.coalesce(F.col("majority_rows"), F.lit(0)).cast("double"),
-                                    F.col("rows"))
-    return out.select("model", "rows", "accuracy", "majority_label",
-                      baseline.alias("baseline"),
-                      (F.col("accuracy") - baseline).alias("lift"))
+    """Per model: rows, accuracy, majority_label (ties to the smaller), baseline, lift."""
+    stats = label_stats(conf)
+    real = F.col("label").isNotNull() & (F.col("actual") > 0)
+    rank_key = F.when(real, F.struct(F.col("actual"), -F.col("label")))
+    per_model = stats.groupBy("model").agg(
+        F.first("rows").alias("rows"), F.first("correct").alias("correct"),
+        F.max_by("label", rank_key).alias("majority_label"),
+        F.coalesce(F.max(F.when(real, F.col("actual"))), F.lit(0)).alias("majority_rows"))
+    accuracy = 100.0 * F.try_divide(F.col("correct").cast("double"), F.col("rows"))
+    baseline = 100.0 * F.try_divide(F.col("majority_rows").cast("double"), F.col("rows"))
+    return per_model.select("model", "rows", accuracy.alias("accuracy"), "majority_label",
+                            baseline.alias("baseline"), (accuracy - baseline).alias("lift"))
 
 
 def grid(df_any: DataFrame, models: Sequence[str], labels: Sequence[float]) -> DataFrame:
@@ -126,28 +140,33 @@ def grid(df_any: DataFrame, models: Sequence[str], labels: Sequence[float]) -> D
 def classification_report(conf: DataFrame, models: Sequence[str],
                           labels: Sequence[float] = (0.0, 1.0)) -> DataFrame:
     """Per named model and label: accuracy, precision, recall, f1 (NULL where undefined)."""
-    counts = label_counts(conf)
+    stats = label_stats(conf)
     g = grid(conf, models, labels)
-    stats = g.join(counts, ["model", "label"], "left").join(model_totals(conf), "model", "left")
+    joined = g.join(stats, ["model", "label"], "left")
+    w = Window.partitionBy("model")
     zero = F.lit(0).cast("bigint")
-    stats = (stats.withColumn("tp", F.coalesce("tp", zero))
-             .withColumn("actual", F.coalesce("actual", zero))
-             .withColumn("predicted", F.coalesce("predicted", zero)))
-    pr = precision_recall(stats)
-    return pr.select("model", "label", "accuracy", "precision", "recall",
+    joined = (joined.withColumn("rows", F.max("rows").over(w))
+              .withColumn("correct", F.max("correct").over(w))
+              .withColumn("tp", F.coalesce("tp", zero))
+              .withColumn("actual", F.coalesce("actual", zero))
+              .withColumn("predicted", F.coalesce("predicted", zero)))
+    accuracy = 100.0 * F.try_divide(F.col("correct").cast("double"), F.col("rows"))
+    pr = precision_recall(joined)
+    return pr.select("model", "label", accuracy.alias("accuracy"), "precision", "recall",
                      f_beta(beta=1.0).alias("f1"))
 
 
 def training_report(conf: DataFrame) -> DataFrame:
     """Per model and label: actual, predicted, tp, accuracy, precision, recall, f1, baseline."""
-    counts = label_counts(conf)
-    totals = model_totals(conf)
-    maj = majority(counts)
-    pr = precision_recall(counts).join(totals.select("model", "rows", "accuracy"), "model")
-    pr = pr.join(maj, "model", "left")
-    baseline = 100.0 * F.try_divide(F.col("majority_rows").cast("double"), F.col("rows"))
-    return pr.select("model", "label", "actual", "predicted", "tp", "accuracy", "precision",
-                     "recall", f_beta(beta=1.0).alias("f1"), baseline.alias("baseline"))
+    stats = label_stats(conf)
+    w = Window.partitionBy("model")
+    stats = stats.withColumn("_majority", _majority_rows(w)).where(F.col("label").isNotNull())
+    accuracy = 100.0 * F.try_divide(F.col("correct").cast("double"), F.col("rows"))
+    baseline = 100.0 * F.try_divide(F.col("_majority").cast("double"), F.col("rows"))
+    pr = precision_recall(stats)
+    return pr.select("model", "label", "actual", "predicted", "tp", accuracy.alias("accuracy"),
+                     "precision", "recall", f_beta(beta=1.0).alias("f1"),
+                     baseline.alias("baseline"))
 
 
 def model_agreement(scored: DataFrame, n_models: int = len(NAMED_MODELS)) -> DataFrame:
