@@ -38,6 +38,16 @@ def write_commit(spark: SparkSession, root: str, batch_id: int, status: str) ->
     _overwrite_partitions(marker.coalesce(1), f"{root}/commits", "parquet", ["batch_id"])
 
 
+def append_tsv_partials(partials: DataFrame, path: str) -> None:
+    """Append (word, count) partials as tab-separated files with a header line."""
+    write_delimited(partials.select("word", "count"), path, "append", header=True, sep="\t")
+
+
+def read_tsv_partials(spark: SparkSession, path: str) -> DataFrame:
+    """All appended TSV partials back as text: word, count (strings, as stored)."""
+    return read_delimited(spark, path, header=True, sep="\t", schema="word string, count string")
+
+
 def batch_status(spark: SparkSession, root: str) -> DataFrame:
     """Final status of every batch that had rows: batch_id, status."""
     try:

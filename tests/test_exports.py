@@ -57,3 +57,16 @@ def test_prediction_store_and_compaction(spark, tmp_path):
     again = stores.compact_predictions(spark, parts, merged)
     assert again.count() == 8
     assert stores.read_predictions(spark, parts).count() == 8
+
+
+def test_tsv_partials_append_and_read_back(spark, tmp_path):
+    from sentiflow.operators.wordstats import partial_totals
+    # Made-up partials for the test: two appends of the same batch shape.
+    parts = spark.createDataFrame([("good", 1), ("movie", 1), ("good", 2)], "word string, count int")
+    path = str(tmp_path / "partials")
+    stores.append_tsv_partials(parts, path)
+    stores.append_tsv_partials(parts, path)
+    back = stores.read_tsv_partials(spark, path)
+    assert back.count() == 6
+    totals = partial_totals(back.withColumn("run_id", F.lit(1)).withColumn("batch_id", F.lit(0)))
+    assert {r.word: r["count"] for r in totals.collect()} == {"good": 6, "movie": 2}
