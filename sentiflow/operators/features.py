@@ -40,7 +40,8 @@ def feature_pipeline(seed: int = 42, word_size: int = 3, bigram_size: int = 6,
                      min_count: int = 0, num_partitions: int = 1, max_iter: int = 1,
                      window_size: int = 5, text_col: str = TEXT,
                      features_col: str = FEATURES) -> Pipeline:
-    """The unfitted feature model with the reference settings as defaults."""
+    """The unfitted feature model; defaults: vector sizes 3 and 6, every token kept
+    (minimum count 0), window 5, one iteration, one training partition."""
     tokenizer = RegexTokenizer(inputCol=text_col, outputCol="words", pattern=TOKEN_PATTERN,
                                gaps=False, toLowercase=True)
     remover = StopWordsRemover(inputCol="words", outputCol="filtered",

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of the jobs' results (DuckDB dialect)."""
 
 from ..functions.text import ENGLISH_STOP_WORDS, MIN_WORD_LENGTH, TOKEN_PATTERN, stop_list_sql
 

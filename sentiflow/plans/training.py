@@ -188,6 +188,27 @@ def bigram_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.vectors_table(grams, "bigram")
 
 
+HOLDOUT_BUCKETS = 5
+
+
+def held_out_split(rows: DataFrame, buckets: int = HOLDOUT_BUCKETS):
+    """(training part, held-out part): one bucket of a hash of the text is held out,
+    so identical texts always fall on the same side and copies cannot leak."""
+    bucket = F.pmod(F.xxhash64(F.col(FE.TEXT)), F.lit(buckets))
+    return rows.where(bucket != 0), rows.where(bucket == 0)
+
+
+def held_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on four fifths of the labelled corpus and evaluate on the rest:
+    per model and label, actual, predicted, tp, accuracy, precision, recall, f1 and the
+    held-out majority baseline."""
+    train_part, held = held_out_split(training_rows(spark, data_dir))
+    store = models_dir(spark, data_dir) + "-holdout"
+    t = train(spark, train_part, store)
+    feats = FE.featurize(t.features_model, held, ["item_id", "label"])
+    return M.training_report(M.confusion(MO.score(t.classifiers, feats, ["item_id", "label"])))
+
+
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received line scored by each stored model: model, line_id, sentences, prediction."""
     t = train_for(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import utc_day
@@ -59,6 +59,21 @@ def daily_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_counts(lines, "text", by=["day"])
 
 
+def stream_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and word: count, previous (count on the calendar day before, 0 if none),
+    change = count - previous.
+
+    The window is partitioned by word and ordered by day, so a group holds at
+    most one row per day however frequent the word is.
+    """
+    daily = daily_word_frequency(spark, data_dir)
+    w = Window.partitionBy("word").orderBy("day")
+    prev_day, prev_count = F.lag("day").over(w), F.lag("count").over(w)
+    previous = F.when(prev_day == F.date_sub(F.col("day"), 1), prev_count).otherwise(F.lit(0))
+    return (daily.withColumn("previous", previous.cast("bigint"))
+            .withColumn("change", F.col("count") - F.col("previous")))
+
+
 def word_frequency_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency per class of the labelled corpus: label, word, count."""
     return W.word_counts(_labelled(spark, data_dir), "sentences", by=["label"])
@@ -173,3 +188,13 @@ SELECT rank::INTEGER AS rank, text, lines FROM (
   FROM stream_lines GROUP BY text)
 WHERE rank <= 20
 """
+
+STREAM_WORD_TRENDS_SQL = f"""
+WITH d AS ({DAILY_WORD_FREQUENCY_SQL}),
+     l AS (SELECT day, word, count, lag(day) OVER (PARTITION BY word ORDER BY day) AS pd,
+                  lag(count) OVER (PARTITION BY word ORDER BY day) AS pc FROM d)
+SELECT day, word, count,
+       (CASE WHEN pd = day - INTERVAL 1 DAY THEN pc ELSE 0 END)::BIGINT AS previous,
+       count - (CASE WHEN pd = day - INTERVAL 1 DAY THEN pc ELSE 0 END)::BIGINT AS change
+FROM l
+"""

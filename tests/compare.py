@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark DataFrame with the rows of reference SQL run in DuckDB."""
+"""Helpers to compare a Spark DataFrame with the rows of SQL that states its result, run in DuckDB."""
 
 from __future__ import annotations
 

@@ -87,3 +87,21 @@ def test_scoring_laws_and_stream_equals_batch(spark, data_dir):
     rates = streams.stream_prediction_rates(spark, data_dir).collect()
     assert sum(r.lines for r in rates) == 3 * lines
     assert all(0 <= r.positive <= r.lines for r in rates)
+
+
+def test_held_out_split_keeps_copies_together(spark, data_dir):
+    rows = training.training_rows(spark, data_dir)
+    train_part, held = training.held_out_split(rows)
+    assert train_part.count() + held.count() == rows.count()
+    common = train_part.select("sentences").intersect(held.select("sentences"))
+    assert common.count() == 0
+
+
+def test_held_out_evaluation_laws(spark, data_dir):
+    train_part, held = training.held_out_split(training.training_rows(spark, data_dir))
+    n = held.count()
+    rep = training.held_out_evaluation(spark, data_dir).collect()
+    for model in training.MAIN_MODELS:
+        mine = [r for r in rep if r.model == model]
+        assert sum(r.predicted for r in mine) == n
+        assert sum(r.actual for r in mine) == n
