@@ -65,10 +65,6 @@ def naive_bayes(features_col: str = FEATURES) -> NaiveBayes:
     return NaiveBayes(labelCol=LABEL, featuresCol=features_col, predictionCol=PREDICTION)
 
 
-def model_name(model: Model) -> str:
-    return type(model).__name__
-
-
 def save_model(model, path: str) -> None:
     """Write a fitted model to `path`, replacing what is there."""
     model.write().overwrite().save(path)

@@ -53,3 +53,24 @@ def top_rows_per_group(df: DataFrame, group: list[str], order: list[Column], k:
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def max_before(df: DataFrame, key: str, value: str, out_col: str = "max_before") -> DataFrame:
+    """Add `out_col` = the largest `value` among rows with a strictly smaller integer `key`.
+
+    Rows are range-partitioned by `key` (equal keys share a partition) and
+    checkpointed; the maximum of all earlier partitions comes from a table with
+    one row per partition (broadcast), the maximum of earlier rows inside a
+    partition from a window over that partition alone.
+    """
+    staged = (df.repartitionByRange(key)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    part_max = staged.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = part_max.select("_part", F.max("_pmax").over(earlier).alias("_before_part"))
+    inside = (Window.partitionBy("_part").orderBy(F.col(key))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    return (staged.join(F.broadcast(prefix), "_part")
+            .withColumn(out_col, F.greatest(F.max(value).over(inside), F.col("_before_part")))
+            .drop("_part", "_before_part"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parse import utc_day
+from ..functions.parse import utc_day, utc_text
 from ..operators import labels as L
 from ..operators.partitioning import spread
-from ..operators.ranking import top_rows
+from ..operators.ranking import max_before, top_rows
 from ..operators import wordstats as W
 from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, WORD_TALLIES, read_table
 from .sqltext import counted_words_sql, decimal_sql, plain_int_sql, tokens_sql
@@ -105,6 +105,21 @@ def repeated_stream_texts(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     return top_rows(counts, order, k).select(F.col("rank").cast("int"), "text", "lines")
 
 
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch time: lines, late lines and their share (percent).
+
+    A line is late when it carries an earlier processing time than some line
+    the receiver numbered before it (it came from a backlog while newer
+    batches were arriving); repeated deliveries of a line share its verdict.
+    """
+    lines = _stream(spark, data_dir).select("line_id", "received_at")
+    marked = max_before(lines, "line_id", "received_at", "latest_before")
+    late = F.col("received_at") < F.col("latest_before")
+    return (marked.groupBy(utc_text("received_at").alias("datetime"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late"))
+            .withColumn("late_share", 100.0 * F.col("late") / F.col("lines")))
+
+
 def read_word_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored word partials with integer counts: run_id, batch_id, word, count."""
     return W.parsed_partials(read_table(spark, data_dir, WORD_TALLIES))
@@ -198,3 +213,14 @@ SELECT day, word, count,
        count - (CASE WHEN pd = day - INTERVAL 1 DAY THEN pc ELSE 0 END)::BIGINT AS change
 FROM l
 """
+
+LATE_LINE_REPORT_SQL = """
+WITH m AS (
+  SELECT received_at, max(received_at) OVER (ORDER BY line_id
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM stream_lines)
+SELECT strftime(timezone('UTC', received_at), '%Y-%m-%d %H:%M:%S') AS datetime,
+       count(*)::BIGINT AS lines, count(*) FILTER (WHERE received_at < latest_before)::BIGINT AS late,
+       100.0 * count(*) FILTER (WHERE received_at < latest_before) / count(*) AS late_share
+FROM m GROUP BY 1
+"""

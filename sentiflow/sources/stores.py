@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import rank_rows
 from ..operators.wordstats import sort_ranked
-from .delimited import read_delimited, write_delimited
+from .delimited import export_single_file, read_delimited, write_delimited
 
 PREDICTION_SCHEMA = "datetime string, sentences string, prediction string"
 
@@ -151,8 +151,7 @@ def write_merged_predictions(rows: DataFrame, out_path: str) -> None:
 
 def export_ranked_totals(totals: DataFrame, path: str) -> None:
     """Word totals as one tab-separated file with header `word<TAB>count`, ranked."""
-    write_delimited(sort_ranked(totals.select("word", "count")).coalesce(1), path,
-                    "overwrite", header=True, sep="\t")
+    export_single_file(sort_ranked(totals.select("word", "count")), path, header=True, sep="\t")
 
 
 def read_ranked_totals(spark: SparkSession, path: str) -> DataFrame:

@@ -6,10 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sentiflow.plans import exports, wordcount
+from sentiflow.plans import exports
 from sentiflow.sources import stores
 
-from .compare import assert_same_rows, duck, scale_dir
+from .compare import assert_same_rows, duck
 
 def _data_files(path):
     return [p for p in glob.glob(os.path.join(path, "*")) if not os.path.basename(p).startswith(("_", "."))]
