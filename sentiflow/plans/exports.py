@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import wordstats as W
 from ..operators.partitioning import spread
 from ..session import new_run_dir
-from ..sources.stores import export_ranked_totals, read_ranked_totals
+from ..sources.stores import export_ranked_totals, read_ranked_totals, read_totals
 from ..sources.tables import STREAM_LINES, WORD_TALLIES, read_table
 from .sqltext import counted_words_sql, plain_int_sql
 
@@ -31,7 +31,7 @@ def finalize_word_counts(spark: SparkSession, data_dir: str, out_path: str | Non
     earlier = W.partial_totals(read_table(spark, data_dir, WORD_TALLIES))
     current = W.word_counts(spread(read_table(spark, data_dir, STREAM_LINES)), "text")
     finalize_totals(earlier, current, out_path)
-    return read_ranked_totals(spark, out_path).select("word", "count")
+    return read_totals(spark, out_path)
 
 
 _EARLIER = f"""

@@ -154,8 +154,12 @@ def export_ranked_totals(totals: DataFrame, path: str) -> None:
     export_single_file(sort_ranked(totals.select("word", "count")), path, header=True, sep="\t")
 
 
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The exported totals read back: word, count."""
+    return read_delimited(spark, path, header=True, sep="\t", schema="word string, count bigint")
+
+
 def read_ranked_totals(spark: SparkSession, path: str) -> DataFrame:
     """The exported totals with position = line number after the header."""
-    rows = (read_delimited(spark, path, header=True, sep="\t", schema="word string, count bigint")
-            .withColumn("_line", F.monotonically_increasing_id()))
+    rows = read_totals(spark, path).withColumn("_line", F.monotonically_increasing_id())
     return rank_rows(rows, [F.col("_line")], "position").select("position", "word", "count")
