@@ -39,9 +39,15 @@ class Trained:
     labels: tuple = ()
 
 
+# Changes whenever the features or classifier settings change, so that models
+# stored by an earlier version are never loaded next to newer ones.
+MODEL_FORMAT = "features=w2v3+w2v6,minmax;rows_per_w2v_partition=10000;rf200,lr,mlp18-36-6"
+
+
 def models_dir(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
     """Where the models of a data folder are stored, below the shared folder."""
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|seed={seed}".encode()).hexdigest()[:16]
+    ident = f"{os.path.abspath(data_dir)}|seed={seed}|{MODEL_FORMAT}"
+    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/models-{key}"
 
 
