@@ -26,11 +26,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table's files (a file or a folder of files).
 
-    The path is given as a glob so that both a single file and a folder of part
-    files work as a file-stream source; new files landing there are picked up.
+    The file stream source needs a folder or a glob; the table path is turned
+    into a glob that matches exactly that name (its last character as a
+    one-letter class), so a single file and a folder of part files both work
+    and new files landing in the folder are picked up.
     """
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    path = table_path(data_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
