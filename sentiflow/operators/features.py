@@ -95,9 +95,81 @@ def with_text(df: DataFrame, text_col: str = TEXT) -> DataFrame:
     return df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
 
 
-def featurize(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
-    """Apply the fitted feature model: keep..., vectors."""
-    return model.transform(with_text(df)).select(*keep, FEATURES)
+# Largest vocabulary (terms of one embedding) whose vectors are broadcast to
+# every task by MLlib's own transform; above it, message vectors are built by
+# a distributed join of tokens with the vector table instead.
+BROADCAST_VOCABULARY_LIMIT = 2_000_000
+
+_VOCABULARY_SIZES: dict[str, int] = {}
+
+
+def vocabulary_size(w2v_model) -> int:
+    """Number of terms of a fitted Word2Vec model (counted once per model)."""
+    if w2v_model.uid not in _VOCABULARY_SIZES:
+        _VOCABULARY_SIZES[w2v_model.uid] = w2v_model.getVectors().count()
+    return _VOCABULARY_SIZES[w2v_model.uid]
+
+
+def featurize(model: PipelineModel, df: DataFrame, keep: list[str],
+              broadcast_limit: int = BROADCAST_VOCABULARY_LIMIT) -> DataFrame:
+    """Apply the fitted feature model: keep..., vectors.
+
+    While both vocabularies are at most `broadcast_limit` terms, MLlib's
+    transform runs (it broadcasts the vectors); larger vocabularies take the
+    distributed path, which gives the same features.
+    """
+    words, grams = embedding_stages(model)
+    if max(vocabulary_size(words), vocabulary_size(grams)) <= broadcast_limit:
+        return model.transform(with_text(df)).select(*keep, FEATURES)
+    return featurize_by_join(model, df, keep)
+
+
+def _mean_vector(sums: list, count: Column) -> Column:
+    """Sum of known terms' vectors divided by all terms; no terms gives zeros."""
+    return array_to_vector(F.array(*[
+        F.when(count > 0, F.coalesce(s, F.lit(0.0)) / count).otherwise(F.lit(0.0)) for s in sums]))
+
+
+def featurize_by_join(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """The feature model applied without broadcasting the embeddings.
+
+    Each message's tokens and bigrams are exploded with a message key and
+    joined with the learned vectors (a shuffle join, which AQE splits when a
+    term is very frequent); the per-message sums are joined back and divided
+    by the token counts, as MLlib's transform does.  The tokenised rows are
+    checkpointed so both uses see the same message keys.
+    """
+    (tokenizer, remover, ngrams, words_model, grams_model,
+     word_scale, gram_scale, assembler) = model.stages
+    prepared = ngrams.transform(remover.transform(tokenizer.transform(with_text(df))))
+    base = (prepared.select(*keep, "filtered", "ngrams")
+            .withColumn("_msg", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+    d_w, d_g = words_model.getVectorSize(), grams_model.getVectorSize()
+    table = (words_model.getVectors().select(F.lit("w").alias("kind"), F.col("word").alias("term"),
+                                             vector_to_array("vector").alias("v"))
+             .unionByName(grams_model.getVectors().select(
+                 F.lit("g").alias("kind"), F.col("word").alias("term"),
+                 vector_to_array("vector").alias("v"))))
+    items = F.concat(
+        F.transform("filtered", lambda t: F.struct(F.lit("w").alias("kind"), t.alias("term"))),
+        F.transform("ngrams", lambda t: F.struct(F.lit("g").alias("kind"), t.alias("term"))))
+    exploded = base.select("_msg", F.explode(items).alias("it")).select(
+        "_msg", F.col("it.kind").alias("kind"), F.col("it.term").alias("term"))
+    matched = exploded.join(table, ["kind", "term"])
+    is_w, is_g = F.col("kind") == "w", F.col("kind") == "g"
+    sums = matched.groupBy("_msg").agg(
+        *[F.sum(F.when(is_w, F.col("v")[i])).alias(f"_w{i}") for i in range(d_w)],
+        *[F.sum(F.when(is_g, F.col("v")[i])).alias(f"_g{i}") for i in range(d_g)])
+    joined = base.join(sums, "_msg", "left")
+    vectors = joined.select(
+        *keep,
+        _mean_vector([F.col(f"_w{i}") for i in range(d_w)], F.size("filtered")).alias(
+            words_model.getOutputCol()),
+        _mean_vector([F.col(f"_g{i}") for i in range(d_g)], F.size("ngrams")).alias(
+            grams_model.getOutputCol()))
+    scaled = gram_scale.transform(word_scale.transform(vectors))
+    return assembler.transform(scaled).select(*keep, FEATURES)
 
 
 def embedding_stages(model: PipelineModel):

@@ -130,3 +130,21 @@ def test_naive_bayes_follows_closed_form(spark, separable):
         best = max(s for s, _ in scores)
         want[r.item_id] = min(c for s, c in scores if s == best)
     assert {i: p for i, _, p in got} == want
+
+
+def test_distributed_featurizing_equals_broadcast(spark):
+    data_dir = scale_dir("sf0.001")
+    model = training.train_for(spark, data_dir, ()).features_model
+    rows = training.training_rows(spark, data_dir)
+    # Made-up extra messages for the test: an empty one and one of unknown words only.
+    extra = spark.createDataFrame([(-1, 0.0, ""), (-2, 1.0, "zzqx qqzx")],
+                                  "item_id bigint, label double, sentences string")
+    rows = rows.unionByName(extra)
+    fast = FE.featurize(model, rows, ["item_id", "sentences"])
+    slow = FE.featurize(model, rows, ["item_id", "sentences"], broadcast_limit=0)
+    a = sorted((r.item_id, r.sentences, tuple(r.vectors.toArray())) for r in fast.collect())
+    b = sorted((r.item_id, r.sentences, tuple(r.vectors.toArray())) for r in slow.collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2]
+        assert np.allclose(x[2], y[2], rtol=1e-9, atol=1e-12)
