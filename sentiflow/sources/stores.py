@@ -87,6 +87,24 @@ def read_committed_predictions(spark: SparkSession, root: str) -> DataFrame:
                       "sentences string, prediction double")
 
 
+def batch_prediction_rates(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Rates of one stored batch: batch_id, model, datetime, lines, positive (reads that batch only)."""
+    preds = spark.read.parquet(f"{root}/predictions").where(F.col("batch_id") == batch_id)
+    return preds.groupBy("batch_id", "model", "datetime").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("prediction") == 1.0).alias("positive"))
+
+
+def write_prediction_rates(rates: DataFrame, root: str) -> None:
+    """Store one batch's rates under batch_id=<n>; replays replace."""
+    _overwrite_partitions(rates, f"{root}/rates", "parquet", ["batch_id"])
+
+
+def read_prediction_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per-batch rates of committed batches: batch_id, model, datetime, lines, positive."""
+    return _committed(spark, root, "rates",
+                      "batch_id bigint, model string, datetime string, lines bigint, positive bigint")
+
+
 def write_dead_letters(rows: DataFrame, root: str) -> None:
     """Store a failed batch's rows with its error under batch_id=<n>."""
     _overwrite_partitions(rows, f"{root}/dead_letters", "parquet", ["batch_id"])
