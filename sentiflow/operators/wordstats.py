@@ -71,16 +71,25 @@ def approx_distinct_words(df: DataFrame, text_col: str = "sentences",
 
 
 def approx_top_words(df: DataFrame, text_col: str = "sentences", k: int = 100,
-                     max_items_tracked: int = 200_000) -> DataFrame:
-    """Approximate top-k words by document frequency from a mergeable frequent-items sketch.
-
-    Each task builds a sketch of its words; sketches merge without shuffling the
-    vocabulary.  Counts are exact while the vocabulary fits `max_items_tracked`.
+                     max_items_tracked: int = 200_000, candidates_per_word: int = 10) -> DataFrame:
+    """Approximate top-k words by document frequency, without shuffling the vocabulary.
+
+    Pass 1: each task builds a frequent-items sketch of its words and the
+    sketches merge into the `k * candidates_per_word` most frequent candidates
+    (exact counts while the vocabulary fits `max_items_tracked`).  Pass 2: the
+    candidates (a list of that fixed size, broadcast) are counted exactly, and
+    the k with the highest exact counts are kept, ties broken by word.  The
+    result is approximate only in which words are candidates.
     """
+    n_candidates = int(k) * int(candidates_per_word)
     words = df.select(F.explode(T.counted_words(text_col)).alias("word"))
-    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
-    return (top.select(F.explode("top").alias("t"))
-            .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("estimate")))
+    sketch = words.agg(F.expr(
+        f"approx_top_k(word, {n_candidates}, {int(max(max_items_tracked, n_candidates))})").alias("top"))
+    candidates = sketch.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"))
+    exact = (words.join(F.broadcast(candidates), "word", "left_semi")
+             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    return (exact.orderBy(*rank_order()).limit(k)
+            .select("word", F.col("count").cast("double").alias("estimate")))
 
 
 def parsed_partials(tallies: DataFrame) -> DataFrame:
