@@ -118,3 +118,17 @@ def test_csv_roundtrip_special_text(spark, tmp_path):
     write_delimited(df, out, "overwrite", header=True)
     back = read_delimited(spark, out, header=True, schema=ingest.TRAIN_SCHEMA)
     assert sorted(map(tuple, back.collect())) == sorted(rows, key=lambda r: r[0])
+
+
+def test_empty_first_and_last_fields(spark):
+    # Made-up records for the test: empty fields at the start, middle and end.
+    lines = [",", ",x", "a,,b", '"",', ',"",']
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, l string")
+    from sentiflow.functions.csvfields import fields, is_well_formed
+    got = {r.i: (r.ok, r.f) for r in df.select("i", is_well_formed("l").alias("ok"),
+                                               fields("l").alias("f")).collect()}
+    assert got[0] == (True, [None, None])
+    assert got[1] == (True, [None, "x"])
+    assert got[2] == (True, ["a", None, "b"])
+    assert got[3] == (True, ["", None])
+    assert got[4] == (True, [None, "", None])
