@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import binary_class_or_null, decimal_or_null, hour_of_datetime_text
+from ..operators import labels as L
 from ..operators import metrics as M
-from ..sources.tables import MODEL_SCORES, PREDICTION_FILES, read_table
+from ..sources.tables import MODEL_SCORES, PREDICTION_FILES, TRAIN_MESSAGES, read_table
 from .sqltext import decimal_sql
 
 
@@ -94,6 +95,27 @@ def prediction_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count_if(F.col("p") == 0.0).alias("negative")))
 
 
+def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and day of the stored predictions: scored (rows with a 0/1 prediction),
+    positive, share (percent positive), training_share (percent of labelled training rows
+    with label 1) and drift = share - training_share, to notice when scoring drifts."""
+    train = L.training_set(read_table(spark, data_dir, TRAIN_MESSAGES))
+    training_share = train.agg(
+        (100.0 * F.avg(F.when(F.col("label") == 1.0, 1.0).otherwise(0.0))).alias("s")).first()["s"]
+    files = read_table(spark, data_dir, PREDICTION_FILES)
+    day = F.to_date(F.when(hour_of_datetime_text("datetime").isNotNull(), F.col("datetime")),
+                    "yyyy-MM-dd HH:mm:ss")
+    p = binary_class_or_null("prediction")
+    per_day = (files.select("model", day.alias("day"), p.alias("p"))
+               .where(F.col("day").isNotNull() & F.col("p").isNotNull())
+               .groupBy("model", "day").agg(F.count(F.lit(1)).alias("scored"),
+                                            F.count_if(F.col("p") == 1.0).alias("positive")))
+    share = 100.0 * F.col("positive") / F.col("scored")
+    ts = F.lit(training_share).cast("double")
+    return per_day.select("model", "day", "scored", "positive", share.alias("share"),
+                          ts.alias("training_share"), (share - ts).alias("drift"))
+
+
 _NAMED = ", ".join(f"'{m}'" for m in M.NAMED_MODELS)
 
 _SCORED = f"""
@@ -213,3 +235,17 @@ SELECT model,
        count(*) FILTER (WHERE {decimal_sql('prediction')} = 0)::BIGINT AS negative
 FROM prediction_files GROUP BY ALL
 """
+
+PREDICTION_DRIFT_SQL = f"""
+WITH t AS (SELECT 100.0 * avg(CASE WHEN {decimal_sql('sentiment')} = 1 THEN 1.0 ELSE 0.0 END) AS ts
+           FROM train_messages WHERE {decimal_sql('sentiment')} IS NOT NULL),
+     p AS (SELECT model, CAST(try_strptime(datetime, '%Y-%m-%d %H:%M:%S') AS DATE) AS day,
+                  CASE WHEN {decimal_sql('prediction')} IN (0.0, 1.0) THEN {decimal_sql('prediction')} END AS p
+           FROM prediction_files
+           WHERE regexp_full_match(datetime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
+     d AS (SELECT model, day, count(*)::BIGINT AS scored, count(*) FILTER (WHERE p = 1)::BIGINT AS positive
+           FROM p WHERE day IS NOT NULL AND p IS NOT NULL GROUP BY model, day)
+SELECT model, day, scored, positive, 100.0 * positive / scored AS share, ts AS training_share,
+       100.0 * positive / scored - ts AS drift
+FROM d, t
+"""
