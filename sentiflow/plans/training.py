@@ -24,7 +24,8 @@ from ..operators import metrics as M
 from ..operators import models as MO
 from ..operators.partitioning import spread
 from ..session import shared_dir
-from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, read_table
+from ..operators import uploads as U
+from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, UPLOAD_LINES, read_table
 
 SEED = 42
 MAIN_MODELS = M.NAMED_MODELS
@@ -215,6 +216,23 @@ def held_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.training_report(M.confusion(MO.score(t.classifiers, feats, ["item_id", "label"])))
 
 
+def train_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the uploaded training files themselves and check the result.
+
+    The uploaded lines are parsed with each file's header (malformed records
+    and bad labels left out, as in the import), four fifths of the records by
+    a hash of the text train the feature model and classifiers in a store of
+    their own, and the held-out fifth is reported per model and label as in
+    `training_report`.
+    """
+    classified = U.classify_records(spread(read_table(spark, data_dir, UPLOAD_LINES)))
+    rows = U.corpus(classified).select("item_id", "label", FE.TEXT)
+    train_part, held = held_out_split(rows)
+    t = train(spark, train_part, models_dir(spark, data_dir) + "-uploads")
+    feats = FE.featurize(t.features_model, held, ["item_id", "label"])
+    return M.training_report(M.confusion(MO.score(t.classifiers, feats, ["item_id", "label"])))
+
+
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received line scored by each stored model: model, line_id, sentences, prediction."""
     t = train_for(spark, data_dir)

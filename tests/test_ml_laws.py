@@ -105,3 +105,17 @@ def test_held_out_evaluation_laws(spark, data_dir):
         mine = [r for r in rep if r.model == model]
         assert sum(r.predicted for r in mine) == n
         assert sum(r.actual for r in mine) == n
+
+
+def test_train_from_uploads_reports_held_out_records(spark, data_dir):
+    from sentiflow.operators import uploads as U
+    lines = spark.read.parquet(f"{data_dir}/upload_lines.parquet")
+    rows = U.corpus(U.classify_records(lines)).select("item_id", "label", "sentences")
+    _, held = training.held_out_split(rows)
+    n = held.count()
+    rep = training.train_from_uploads(spark, data_dir).collect()
+    assert {r.model for r in rep} == set(training.MAIN_MODELS)
+    for model in training.MAIN_MODELS:
+        mine = [r for r in rep if r.model == model]
+        assert sum(r.predicted for r in mine) == n
+        assert sum(r.actual for r in mine) == n
