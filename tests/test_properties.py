@@ -51,3 +51,23 @@ def test_csv_fields_match_python(spark, lines):
         assert r.ok == (want is not None), repr(lines[r.i])
         if want is not None:
             assert r.f == want, repr(lines[r.i])
+
+
+NUMBER_ALPHABET = list("0123456789+-.eE x\t")
+NUMBER_WORDS = ["NaN", "inf", "1e400", " 1", "0 ", "1.0", "-", "", "1d", "0x1p3"]
+DECIMAL = re.compile(r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$")
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.text(alphabet=NUMBER_ALPHABET, max_size=8), st.sampled_from(NUMBER_WORDS)),
+                min_size=300, max_size=300))
+def test_decimal_parsing_matches_python(spark, values):
+    from sentiflow.functions.parse import decimal_or_null, plain_int_or_null
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    rows = df.select("i", decimal_or_null("v").alias("d"), plain_int_or_null("v").alias("n")).collect()
+    for r in rows:
+        v = values[r.i]
+        m = DECIMAL.match(v)
+        assert r.d == (float(m.group(1)) if m else None), repr(v)
+        p = re.fullmatch(r" *([0-9]+) *", v)
+        assert r.n == (int(p.group(1)) if p else None), repr(v)
