@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # optional white space: 1, 1.0, .5, 1e0, ' 1'.  NaN, inf and hex are not numbers.
 _DECIMAL = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 # A count as stored in word partials: ASCII digits, optionally padded with spaces.
-_PLAIN_INT = r"^ *([0-9]+) *$"
+_PLAIN_INT = r"^ *([0-9]+) *\z"
 # Batch time as written next to predictions.
-_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -43,13 +43,14 @@ def binary_class_or_null(value: Column | str) -> Column:
 
 
 def utc(ts: Column | str) -> Column:
-    """Shift a session-zone timestamp so that rendering it shows UTC wall-clock time."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+    """The UTC wall-clock time of a timestamp, free of any zone (and so of its clock changes)."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_micros(_col(ts)).cast("decimal(18,0)") / 1_000_000)
 
 
-def utc_text(ts: Column | str, fmt: str = DATETIME_FORMAT) -> Column:
+def utc_text(ts: Column | str) -> Column:
     """Render a timestamp in UTC as text; fractions of a second are dropped."""
-    return F.date_format(utc(ts), fmt)
+    return F.substring(utc(ts).cast("string"), 1, 19)
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -142,11 +142,10 @@ def classification_report(conf: DataFrame, models: Sequence[str],
     """Per named model and label: accuracy, precision, recall, f1 (NULL where undefined)."""
     stats = label_stats(conf)
     g = grid(conf, models, labels)
-    joined = g.join(stats, ["model", "label"], "left")
-    w = Window.partitionBy("model")
+    totals = stats.groupBy("model").agg(F.max("rows").alias("rows"), F.max("correct").alias("correct"))
     zero = F.lit(0).cast("bigint")
-    joined = (joined.withColumn("rows", F.max("rows").over(w))
-              .withColumn("correct", F.max("correct").over(w))
+    joined = (g.join(stats.drop("rows", "correct"), ["model", "label"], "left")
+              .join(totals, "model", "left")
               .withColumn("tp", F.coalesce("tp", zero))
               .withColumn("actual", F.coalesce("actual", zero))
               .withColumn("predicted", F.coalesce("predicted", zero)))

@@ -10,7 +10,6 @@ because stale classifiers would read features they were not trained on.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -23,7 +22,7 @@ from ..operators import labels as L
 from ..operators import metrics as M
 from ..operators import models as MO
 from ..operators.partitioning import spread
-from ..session import shared_dir
+from ..session import qualified_path, shared_dir
 from ..operators import uploads as U
 from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, UPLOAD_LINES, read_table
 
@@ -45,9 +44,11 @@ class Trained:
 MODEL_FORMAT = "features=w2v3+w2v6,minmax;rows_per_w2v_partition=10000;rf200,lr,mlp18-36-6"
 
 
-def models_dir(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
+def models_dir(spark: SparkSession, data_dir: str, seed: int = SEED, min_count: int = 0) -> str:
     """Where the models of a data folder are stored, below the shared folder."""
-    ident = f"{os.path.abspath(data_dir)}|seed={seed}|{MODEL_FORMAT}"
+    ident = f"{qualified_path(spark, data_dir)}|seed={seed}|{MODEL_FORMAT}"
+    if min_count:
+        ident += f"|min_count={min_count}"
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/models-{key}"
 
@@ -72,13 +73,17 @@ def _estimator(name: str, n_features: int, n_classes: int, seed: int):
 
 
 def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
-          refit: bool = False, seed: int = SEED) -> Trained:
-    """Fit (or load) the feature model once, then each named classifier on the shared features."""
+          refit: bool = False, seed: int = SEED, min_count: int = 0) -> Trained:
+    """Fit (or load) the feature model once, then each named classifier on the shared features.
+
+    Words and bigrams that occur fewer than `min_count` times get no vector; raise it for large
+    corpora, whose rare terms would not fit the memory that fitting needs.
+    """
     n = train.count()
     pipe_path = f"{store}/features"
     refit_all = refit or not MO.is_stored(spark, pipe_path)
     pipe = MO.fit_or_load(
-        spark, FE.feature_pipeline(seed, num_partitions=FE.embedding_partitions(
+        spark, FE.feature_pipeline(seed, min_count=min_count, num_partitions=FE.embedding_partitions(
             n, spark.sparkContext.defaultParallelism)),
         FE.with_text(train), pipe_path, "PipelineModel", refit_all, fit=FE.fit_feature_model)
     feats = FE.featurize(pipe, train, ["label"]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -107,15 +112,17 @@ def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
 _LOADED: dict[tuple, Trained] = {}
 
 
-def train_for(spark: SparkSession, data_dir: str, models=MAIN_MODELS, refit: bool = False) -> Trained:
+def train_for(spark: SparkSession, data_dir: str, models=MAIN_MODELS, refit: bool = False,
+              min_count: int = 0) -> Trained:
     """The models of a data folder: fitted once, then loaded, then kept for the session."""
-    store = models_dir(spark, data_dir)
+    store = models_dir(spark, data_dir, min_count=min_count)
     key = (spark.sparkContext.applicationId, store, tuple(models))
     if refit or key not in _LOADED:
         if refit:
             for k in [k for k in _LOADED if k[1] == store]:
                 del _LOADED[k]
-        _LOADED[key] = train(spark, training_rows(spark, data_dir), store, models, refit)
+        _LOADED[key] = train(spark, training_rows(spark, data_dir), store, models, refit,
+                             min_count=min_count)
     return _LOADED[key]
 
 

@@ -48,11 +48,18 @@ def read_tsv_partials(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, header=True, sep="\t", schema="word string, count string")
 
 
+def _nothing_stored(exc: AnalysisException) -> None:
+    """Pass when the folder is missing or empty; any other error is raised again."""
+    if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise exc
+
+
 def batch_status(spark: SparkSession, root: str) -> DataFrame:
     """Final status of every batch that had rows: batch_id, status."""
     try:
         return spark.read.parquet(f"{root}/commits").select("batch_id", "status")
-    except AnalysisException:
+    except AnalysisException as exc:
+        _nothing_stored(exc)
         return spark.createDataFrame([], "batch_id bigint, status string")
 
 
@@ -64,7 +71,8 @@ def committed_batches(spark: SparkSession, root: str) -> DataFrame:
 def _committed(spark: SparkSession, root: str, folder: str, empty_schema: str) -> DataFrame:
     try:
         rows = spark.read.parquet(f"{root}/{folder}")
-    except AnalysisException:
+    except AnalysisException as exc:
+        _nothing_stored(exc)
         return spark.createDataFrame([], empty_schema)
     return rows.join(F.broadcast(committed_batches(spark, root)), "batch_id", "left_semi")
 
@@ -89,7 +97,8 @@ def read_committed_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_prediction_rates(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Rates of one stored batch: batch_id, model, datetime, lines, positive (reads that batch only)."""
-    preds = spark.read.parquet(f"{root}/predictions").where(F.col("batch_id") == batch_id)
+    preds = (spark.read.option("basePath", f"{root}/predictions")
+             .parquet(f"{root}/predictions/model=*/batch_id={batch_id}"))
     return preds.groupBy("batch_id", "model", "datetime").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("prediction") == 1.0).alias("positive"))
 
@@ -114,7 +123,8 @@ def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Rows of batches that finally failed: batch_id, error and the batch's columns."""
     try:
         rows = spark.read.parquet(f"{root}/dead_letters")
-    except AnalysisException:
+    except AnalysisException as exc:
+        _nothing_stored(exc)
         return spark.createDataFrame([], "batch_id bigint, error string")
     failed = batch_status(spark, root).where(F.col("status") == "failed").select("batch_id")
     return rows.join(F.broadcast(failed), "batch_id", "left_semi")
@@ -124,7 +134,7 @@ def append_predictions(scored: DataFrame, root: str) -> None:
     """Append (model, datetime, sentences, prediction) as CSV, one folder per model, no header."""
     (scored.select("model", "datetime", "sentences", F.col("prediction").cast("string"))
      .write.mode("append").partitionBy("model")
-     .options(sep=",", escape='"', quote='"', header="false",
+     .options(sep=",", lineSep="\n", escape='"', quote='"', header="false",
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(root))
 
@@ -162,7 +172,7 @@ def write_merged_predictions(rows: DataFrame, out_path: str) -> None:
     (rows.select("model", "datetime", "sentences", F.col("prediction").cast("string"))
      .repartition("model").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("model")
-     .options(sep=",", escape='"', quote='"', header="false",
+     .options(sep=",", lineSep="\n", escape='"', quote='"', header="false",
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(out_path))
 

@@ -12,6 +12,8 @@ WORD_TALLIES = "word_tallies"       # run_id, batch_id, word, count
 PREDICTION_FILES = "prediction_files"  # model, file_name, datetime, sentences, prediction
 MODEL_SCORES = "model_scores"       # item_id, model, datetime, label, prediction
 
+BATCH_BYTES = 1 << 30               # of stored files that a micro-batch of a stream reads
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -35,5 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:  # bounds a micro-batch; the rest follows in the next ones
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(data_dir, name)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

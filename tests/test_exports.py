@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sentiflow.functions.parse import plain_int_or_null
 from sentiflow.plans import exports
 from sentiflow.sources import stores
 
@@ -70,3 +71,19 @@ def test_tsv_partials_append_and_read_back(spark, tmp_path):
     assert back.count() == 6
     totals = partial_totals(back.withColumn("run_id", F.lit(1)).withColumn("batch_id", F.lit(0)))
     assert {r.word: r["count"] for r in totals.collect()} == {"good": 6, "movie": 2}
+
+
+def test_line_breaks_of_every_kind_survive_files_without_header(spark, tmp_path):
+    # Texts made up for the test; the first record decides what a guessing parser takes as line end.
+    texts = ["one\r\ntwo", "three\rfour", "five\nsix", 'plain, with "quotes"']
+    rows = [("m", "2026-05-01 00:00:00", t, 1.0) for t in texts]
+    frame = spark.createDataFrame(rows, "model string, datetime string, sentences string, prediction double")
+    stores.append_predictions(frame.coalesce(1), str(tmp_path / "parts"))
+    merged = stores.compact_predictions(spark, str(tmp_path / "parts"), str(tmp_path / "merged"))
+    for back in (stores.read_predictions(spark, str(tmp_path / "parts")), merged):
+        assert sorted(r.sentences for r in back.collect()) == sorted(texts)
+
+
+def test_integers_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("12",), (" 12 ",), ("12\n",)], "v string")
+    assert [r[0] for r in rows.select(plain_int_or_null("v")).collect()] == [12, 12, None]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.functions import text as T
+from sentiflow.functions.parse import utc_text
 from sentiflow.sources import stores
 from sentiflow.streaming import job
 from sentiflow.streaming.fanout import MessageBatchHandler, batch_word_partials
@@ -129,8 +130,29 @@ def test_earlier_runs_add_to_final_totals(spark, landing, tmp_path):
     assert final == dict(want)
 
 
-def test_batch_time_is_utc_text_without_fraction(spark, landing):
-    rows = (spark.read.parquet(f"{landing}/stream_lines.parquet")
-            .select(F.date_format(F.to_utc_timestamp("received_at", F.current_timezone()),
-                                  "yyyy-MM-dd HH:mm:ss").alias("d")).distinct().collect())
-    assert sorted(r.d for r in rows) == ["2026-05-01 12:00:00", "2026-05-01 12:01:00", "2026-05-01 12:02:00"]
+def test_stopped_stream_replays_the_cut_batch(spark, landing, tmp_path):
+    root = str(tmp_path / "run")
+
+    def slow(batch, batch_id):
+        if batch_id == 1:
+            spark.sparkContext._jvm.java.lang.Thread.sleep(60_000)
+
+    stopped = MessageBatchHandler(root, validate=slow)
+    assert not job.run_stream(message_stream(spark, landing, 1), stopped, f"{root}/checkpoint",
+                              timeout_s=15)
+    assert job.run_stream(message_stream(spark, landing, 1), MessageBatchHandler(root), f"{root}/checkpoint")
+    assert totals(spark, root) == dict(expected_totals(FX1))
+    assert stores.read_dead_letters(spark, root).count() == 0
+
+
+def test_batch_time_is_utc_text_in_any_session_zone(spark):
+    # 07:30 UTC is shown as 02:30 or 03:30 in New York around the change to summer time.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = ["2026-03-08 02:30:00.999999", "2026-03-08 07:30:00", "2026-11-01 05:30:00", "2026-11-01 06:30:00"]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = (spark.createDataFrame([(t + "Z",) for t in times], "t string")
+                .select(utc_text(F.col("t").cast("timestamp")).alias("d")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.d for r in rows] == [t[:19] for t in times]
