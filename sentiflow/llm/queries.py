@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import (decontamination, fingerprints, mixing, page_text, quality, repeats,
-                           shingle_join, toxicity)
+from sentiflow.llm import (decontamination, fingerprints, licences, mixing, page_text, quality,
+                           repeats, shingle_join, toxicity)
 from sentiflow.sources.tables import read_table
 
 
@@ -58,6 +58,11 @@ def find_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known licences and licence notices in every document."""
+    return licences.licence_matches(read_table(spark, data_dir, "documents"), licences.known_licences(spark))
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; one fold in five is held out from learning."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
