@@ -9,8 +9,8 @@ fit one task.  So strings are first given to tasks by their content:
    bytes.  Equal strings have equal keys, and neighbouring strings mostly share theirs.
 3. Keys that only one text has are dropped; they can't belong to a repeated string.  For this
    test alone keys are shortened, which may let through a few too many.
-4. For the other keys the strings themselves, joined where they overlap, go to one task per
-   range of keys.  It sorts their suffixes, and equal beginnings of neighbours are repeats.
+4. For the other keys the strings themselves, joined where they overlap, are dealt out by key.
+   Each task sorts their suffixes, and equal beginnings of neighbours are repeats.
 
 A passage that very many documents share is settled early: of equal strings within a batch,
 only those of its smallest doc_id travel on.
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from sentiflow.llm.suffixes import DEPTH, same_as_previous, sorted_suffixes
 LENGTH = 50
 GRAM = 20
 RANGE_BYTES = 16 << 20      # bytes of text per range of keys
+SORT_BYTES = 2 << 20        # bytes whose suffixes are sorted together
 LAST_ID = 2 ** 63 - 1       # a null doc_id comes after all others
 
 
@@ -102,49 +104,42 @@ def _text_keys(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def _shared_keys(packed: DataFrame) -> DataFrame:
-    """(text_id, keys): for each text those short keys that other texts have too."""
+    """(text_id, key) for each text and each of its short keys that other texts have too."""
+    def rows(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys.view(np.int64))],
+                                          ["text_id", "key"])
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges: dict[int, list] = {}
         for batch in batches:
-            known = []
             for r in batch.to_pylist():
                 ids = np.frombuffer(r["text_ids"], np.int64)
                 if r["range"] < 0:
-                    known.append((int(ids[0]), r["keys"]))
+                    keys = np.frombuffer(r["keys"], np.uint64)
+                    yield rows(np.repeat(ids, len(keys)), keys)
                 else:
                     keys = np.frombuffer(r["keys"], np.uint32)
                     kind = np.uint16 if len(r["owners"]) == 2 * len(keys) else np.uint32
                     ranges.setdefault(r["range"], []).append(
                         (keys, ids[np.frombuffer(r["owners"], kind)]))
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in known], pa.int64()),
-                                              pa.array([k[1] for k in known], pa.binary())],
-                                             ["text_id", "keys"])
         for r in list(ranges):
-            parts = ranges.pop(r)
-            keys, ids = (np.concatenate(c) for c in zip(*parts))
-            order = np.lexsort((ids, keys))
+            keys, ids = (np.concatenate(c) for c in zip(*ranges.pop(r)))
+            order = np.argsort(keys, kind="stable")
             keys, ids = keys[order], ids[order]
             starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
             several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
             shared = np.repeat(several, np.diff(starts, append=len(keys)))
-            keys = keys[shared].astype(np.uint64) | np.uint64(r) << np.uint64(32)
-            ids = ids[shared]
-            order = np.argsort(ids, kind="stable")
-            cuts = np.flatnonzero(np.diff(ids[order])) + 1
-            found = np.split(order, cuts) if len(order) else []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(ids[f[0]]) for f in found], pa.int64()),
-                 pa.array([keys[f].tobytes() for f in found], pa.binary())], ["text_id", "keys"])
+            yield rows(ids[shared], keys[shared].astype(np.uint64) | np.uint64(r) << np.uint64(32))
 
-    return packed.repartition("range").mapInArrow(find, "text_id long, keys binary")
+    return packed.repartition("range").mapInArrow(find, "text_id long, key long")
 
 
 def _strings(texts: DataFrame, ranges: int) -> DataFrame:
-    """(range, doc_id, start, string, known): stretches of text whose strings have one shared key.
+    """(key, doc_id, start, string, known): stretches of text whose strings have one shared key.
 
     A stretch that a smaller doc_id of the batch has as well is `known` to be a repeat.
     """
-    schema = pa.schema([("range", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()),
+    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
                         ("string", pa.binary()), ("known", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,20 +150,21 @@ def _strings(texts: DataFrame, ranges: int) -> DataFrame:
                 starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
                 ends = np.append(starts[1:], len(keys)) + LENGTH - 1
                 short = _short(keys[starts], ranges)
-                hit = np.isin(short, np.frombuffer(b"".join(shared), np.uint64))
-                for start, end, key in zip(starts[hit].tolist(), ends[hit].tolist(), short[hit].tolist()):
+                hit = np.isin(short, np.array(shared, np.int64).view(np.uint64))
+                for start, end, key in zip(starts[hit].tolist(), ends[hit].tolist(),
+                                           short[hit].view(np.int64).tolist()):
                     string = text[start:end]
-                    found.append((key >> 32, doc_id, start, string))
+                    found.append((key, doc_id, start, string))
                     if lowest.get(string, LAST_ID) >= doc_id:
                         lowest[string] = doc_id
-            rows = [(r, d, s, x, None) if d == lowest[x] else (-1 - d % 65536, d, s, None, len(x))
-                    for r, d, s, x in found]
+            rows = [(k, d, s, x, None) if d == lowest[x] else (-1 - k, d, s, None, len(x))
+                    for k, d, s, x in found]
             for start in range(0, len(rows), 50_000):
                 columns = zip(schema.names, zip(*rows[start:start + 50_000]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, schema.field(n).type) for n, c in columns],
                                                  schema=schema)
 
-    return texts.mapInArrow(read, "range int, doc_id long, start long, string binary, known long")
+    return texts.mapInArrow(read, "key long, doc_id long, start long, string binary, known long")
 
 
 def repeated_strings(ids: np.ndarray, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -192,37 +188,44 @@ def _spans(strings: DataFrame) -> DataFrame:
     """(doc_id, start, end) of repeated stretches; they may overlap."""
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
+    def spans(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        """Strings that start side by side make up one span."""
+        order = np.lexsort((places, ids))
+        ids, places = ids[order], places[order]
+        new = (np.diff(ids, prepend=0) != 0) | (np.diff(places, prepend=0) > LENGTH)
+        new[:1] = True
+        last = np.append(new[1:], True)[:len(new)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[new]), pa.array(places[new]), pa.array(places[last] + LENGTH)], schema=schema)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list] = {}
+        waiting = []
         for batch in batches:
-            known = []
-            for r, doc_id, start, string, length in zip(*(c.to_pylist() for c in batch.columns)):
-                if r < 0:
-                    known.append((doc_id, start, start + length))
-                else:
-                    waiting.setdefault(r, []).append((doc_id, start, string))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[i] for k in known], pa.int64()) for i in range(3)], schema=schema)
-        for r in list(waiting):
-            ids, starts, strings = zip(*waiting.pop(r))
-            ids, starts = np.array(ids), np.array(starts)
-            owner, offset = repeated_strings(ids, list(strings))
-            places = starts[owner] + offset
-            order = np.lexsort((places, ids[owner]))
-            doc, places = ids[owner][order], places[order]
-            # Strings that start side by side make up one span.
-            new = (np.diff(doc, prepend=-1) != 0) | (np.diff(places, prepend=-LENGTH - 1) > LENGTH)
-            if len(doc):
-                new[0] = True
-            last = np.append(new[1:], True)[:len(new)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[new]), pa.array(places[new]), pa.array(places[last] + LENGTH)], schema=schema)
-
-    return strings.repartition("range").mapInArrow(find, "doc_id long, start long, end long")
+            known = batch.filter(pc.is_null(batch.column("string")))
+            ends = pc.add(known.column("start"), known.column("known"))
+            yield pa.RecordBatch.from_arrays([known.column("doc_id"), known.column("start"), ends],
+                                             schema=schema)
+            waiting.append(batch.filter(pc.is_valid(batch.column("string"))))
+        if not waiting:
+            return
+        table = pa.Table.from_batches(waiting).sort_by("key")
+        keys = table.column("key").to_numpy()
+        sizes = np.cumsum(pc.binary_length(table.column("string")).to_numpy())
+        at = 0
+        while at < len(keys):   # strings of one key stay together
+            end = np.searchsorted(sizes, sizes[at] + SORT_BYTES)
+            end = int(np.searchsorted(keys, keys[min(end, len(keys) - 1)], "right"))
+            part = table.slice(at, end - at)
+            ids, starts = part.column("doc_id").to_numpy(), part.column("start").to_numpy()
+            owner, offset = repeated_strings(ids, part.column("string").to_pylist())
+            yield spans(ids[owner], starts[owner] + offset)
+            at = end
+
+    return strings.repartition("key").mapInArrow(find, "doc_id long, start long, end long")
 
 
 def _cut(texts: DataFrame) -> DataFrame:
-    """(digest, n_removed, n_spans, kept): texts (digest, text, spans) without their spans."""
+    """(digest, n_removed, n_spans, kept_sha256, kept): texts (digest, text, spans) without their spans."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -234,12 +237,14 @@ def _cut(texts: DataFrame) -> DataFrame:
                         n += 1
                     at = max(at, span["end"])
                 rest = b"".join([*kept, text[at:]])
-                rows.append((len(text) - len(rest), n, rest))
-            removed, count, kept = zip(*rows) if rows else ((), (), ())
+                rows.append((len(text) - len(rest), n, hashlib.sha256(rest).hexdigest(), rest))
+            removed, count, sums, kept = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("digest"), pa.array(removed, pa.int64()), pa.array(count, pa.int64()),
-                 pa.array(kept, pa.binary())], ["digest", "n_removed", "n_spans", "kept"])
-    return texts.mapInArrow(cut, "digest string, n_removed long, n_spans long, kept binary")
+                 pa.array(sums, pa.string()), pa.array(kept, pa.binary())],
+                ["digest", "n_removed", "n_spans", "kept_sha256", "kept"])
+    return texts.mapInArrow(cut, "digest string, n_removed long, n_spans long, "
+                                 "kept_sha256 string, kept binary")
 
 
 def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -247,7 +252,7 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The first has (doc_id, n_bytes, digest, first_id), digest being the SHA-256 of the UTF-8
     text and first_id the smallest doc_id with that text; the second has (digest, n_removed,
-    n_spans, kept).  In documents other than the first with a text of at least `LENGTH` bytes,
+    n_spans, kept_sha256, kept).  In documents other than the first with a text of at least `LENGTH` bytes,
     everything is a repeat.  Null texts count as empty, and a null doc_id as the last one.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
@@ -263,7 +268,7 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     packed = _text_keys(rows.where(F.octet_length("text") >= LENGTH)
                         .select(F.xxhash64(digest).alias("text_id"), "text"), ranges)
-    shared = _shared_keys(packed).groupBy("text_id").agg(F.collect_list("keys").alias("keys"))
+    shared = _shared_keys(packed).groupBy("text_id").agg(F.collect_list("key").alias("keys"))
     asked = (first.where(F.col("n_bytes") >= LENGTH).withColumn("text_id", text_id)
              .join(shared, "text_id").select(F.col("first_id").alias("place"), "digest", "keys"))
     texts = stored(rows.select("place", "text").join(asked, "place").where(digest == F.col("digest"))
@@ -277,7 +282,7 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeat_counts(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every document; see `without_repeats`."""
     whole, left = without_repeats(docs)
-    cut = left.select("digest", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    cut = left.select("digest", "n_removed", "n_spans", "kept_sha256")
     copy = (F.col("place") > F.col("first_id")) & (F.col("n_bytes") >= LENGTH)
     return whole.join(cut, "digest", "left").select(
         "doc_id", "n_bytes",
