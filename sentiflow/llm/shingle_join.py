@@ -9,13 +9,15 @@ are opened and compared member by member.
 2. Min-hash bands bring similar sets together.  With `BAND_ROWS` rows a band, as many
    bands are taken as are needed to miss a pair at the threshold with a probability of
    at most `MISS`; more similar pairs are missed still more rarely.
-3. In each band bucket every document is compared with the bucket's first document.
-   Linked ones form that document's group, which is linked within itself.
-4. Documents that share a bucket with a group of another component are checked against
-   the group's union, and if the bound allows it, against its members.
-
-Comparisons are exact.  Copies of one text, however many, cost one row per copy, and a
-large group of near copies costs one comparison per member and bucket, not one per pair.
+3. In each band bucket every document is compared with the bucket's first document.  This
+   links most copies, and documents linked so far form components.
+4. Documents that share a bucket are put into groups of about `GROUP_SIZE`.  Of two components
+   in a bucket, the documents of the smaller one are checked against the groups of the larger:
+   first against the group's union, and if the bound allows it, against its members.
+
+Comparisons are exact.  Copies of one text, however many, cost one row per copy.  A large
+group of near copies costs a comparison per member and bucket, and only those members that
+are still unlinked are sent to the group's other members, a row for each `GROUP_SIZE` of them.
 """
 
 from __future__ import annotations
@@ -26,9 +28,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import LongType
 
 from sentiflow.llm import wordhash
 from sentiflow.llm.components import components
@@ -36,7 +38,7 @@ from sentiflow.llm.stored import stored
 
 BAND_ROWS = 5
 MISS = 1e-6
-GROUP_SIZE = 64
+GROUP_SIZE = 256
 WORD_BYTES = wordhash.table_of(wordhash.WHITE_SPACE)
 
 
@@ -116,12 +118,6 @@ def n_common(a: pd.Series, b: pd.Series) -> pd.Series:
                                          assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
 
-@F.pandas_udf(BinaryType())
-def union_of(sets: pd.Series) -> pd.Series:
-    """Sorted union of an array of sets of 64-bit values."""
-    return sets.map(lambda row: np.unique(np.frombuffer(b"".join(row), np.uint64)).tobytes())
-
-
 def _size(tokens: str) -> Column:
     return F.octet_length(tokens) / 8
 
@@ -138,13 +134,66 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _groups(links: DataFrame, members: DataFrame) -> DataFrame:
-    """(doc_id, group_id): the smallest linked leader, split so that groups stay small."""
-    leader = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("leader"))
-    led = members.join(leader, "doc_id", "left").withColumn("leader", F.coalesce("leader", "doc_id"))
-    sizes = led.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
+def _groups(buckets: DataFrame) -> DataFrame:
+    """(doc_id, group_id): documents that met the same first document, in parts of even size."""
+    near = buckets.groupBy("doc_id").agg(F.min("leader").alias("near"))
+    sizes = near.groupBy("near").agg(F.count(F.lit(1)).alias("n"))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / GROUP_SIZE))
-    return led.join(sizes, "leader").select("doc_id", F.xxhash64("leader", part).alias("group_id"))
+    return near.join(sizes, "near").select("doc_id", F.xxhash64("near", part).alias("group_id"))
+
+
+class Group:
+    """One group's row of the token-group matrix, and the members behind it."""
+
+    def __init__(self, members: list[tuple[int, int, np.ndarray]]):
+        self.ids, self.components, sets = zip(*members)
+        self.sizes = np.array([len(s) for s in sets])
+        tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(tokens, kind="stable")
+        self.owners = owners[order]
+        self.union, self.starts = np.unique(tokens[order], return_index=True)
+        self.ends = np.append(self.starts[1:], len(tokens))
+
+    def linked(self, tokens: np.ndarray, component: int, percent: int) -> list[int]:
+        """Members that link with a set, one for each component but the set's own."""
+        at = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
+        at = at[self.union[at] == tokens]
+        if 100 * len(at) < percent * len(tokens):   # no member can share more than the union does
+            return []
+        counts = self.ends[at] - self.starts[at]
+        places = np.arange(counts.sum()) + np.repeat(self.starts[at] - np.cumsum(counts) + counts, counts)
+        common = np.bincount(self.owners[places], minlength=len(self.ids))
+        found = np.flatnonzero(100 * common >= percent * (self.sizes + len(tokens) - common))
+        return list({self.components[k]: self.ids[k] for k in found if self.components[k] != component}.values())
+
+
+def _links_across(groups: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of documents with members of the groups they ask.
+
+    Both tables have (group_id, doc_id, component, tokens).  A group's members come before
+    those who ask, so a task holds one group at a time.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, members, group = None, [], None
+        for batch in batches:
+            links = []
+            for group_id, asks, doc_id, component, tokens in zip(*(c.to_pylist() for c in batch.columns)):
+                if group_id != current:
+                    current, members, group = group_id, [], None
+                tokens = np.frombuffer(tokens, np.uint64)
+                if not asks:
+                    members.append((doc_id, component, tokens))
+                    continue
+                group = group or Group(members)
+                links += [(doc_id, other) for other in group.linked(tokens, component, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in range(2)],
+                                             ["a", "b"])
+
+    columns = ["group_id", "asks", "doc_id", "component", "tokens"]
+    return (groups.withColumn("asks", F.lit(False)).select(*columns)
+            .union(asked.withColumn("asks", F.lit(True)).select(*columns))
+            .repartition("group_id").sortWithinPartitions("group_id", "asks")
+            .mapInArrow(find, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -171,7 +220,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     stars = stored(_links(buckets.where("doc_id <> leader")
                           .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(),
                           sets, percent), "links")
-    groups = _groups(stars, members)
+    groups = _groups(buckets)
     joined = components(stars)
     placed = stored(buckets.select("bucket", "doc_id").join(groups, "doc_id")
                     .join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -180,20 +229,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"),
                                           F.max("component").alias("high")).where("low < high"))
-    placed_mixed = placed.join(mixed.select("bucket"), "bucket")
-    rows = placed_mixed.select("bucket", "group_id", F.col("component").alias("group_component")).distinct()
-    asked = (placed_mixed.select("bucket", "doc_id", "component").join(rows, "bucket")
-             .where("component > group_component").select("doc_id", "group_id").distinct())
-    matrix = (groups.join(sets, "doc_id").groupBy("group_id")
-              .agg(F.collect_list("tokens").alias("sets"))
-              .select("group_id", union_of("sets").alias("all_tokens")))
-    opened = (asked.join(matrix, "group_id").join(sets, "doc_id")
-              .select("doc_id", "group_id", _size("tokens").alias("size"),
-                      n_common("tokens", "all_tokens").alias("bound"))
-              .where(100 * F.col("bound") >= percent * F.col("size"))
-              .select(F.col("doc_id").alias("a"), "group_id"))
-    across = _links(opened.join(groups.withColumnRenamed("doc_id", "b"), "group_id").select("a", "b"),
-                    sets, percent)
+    mixed = placed.join(mixed.select("bucket"), "bucket")
+    ranks = mixed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    ranked = mixed.join(ranks, ["bucket", "component"]).withColumn("rank", F.struct("n", "component"))
+    largest = ranked.groupBy("bucket", F.col("group_id").alias("other")).agg(F.max("rank").alias("highest"))
+    asked = stored(ranked.join(largest, "bucket").where("rank < highest")
+                   .select(F.col("other").alias("group_id"), "doc_id", "component").distinct(), "asked")
+    known = placed.select("group_id", "doc_id", "component").distinct()
+    used = known.join(asked.select("group_id").distinct(), "group_id")
+    across = stored(_links_across(used.join(sets, "doc_id"), asked.join(sets, "doc_id"), percent), "links")
     found = components(stars.union(across))
     by_digest = (classes.join(found, classes.first_id == found.id, "left")
                  .select("digest", F.coalesce("component", "first_id").alias("component_id")))
