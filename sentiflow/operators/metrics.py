@@ -178,3 +178,29 @@ def model_agreement(scored: DataFrame, n_models: int = len(NAMED_MODELS)) -> Dat
         F.size(F.collect_set("model")).alias("models"),
         F.size(F.collect_set("prediction")).alias("classes"))
     return agg.withColumn("unanimous", (F.col("models") == n_models) & (F.col("classes") == 1))
+
+
+def majority_vote(scored: DataFrame, models: Sequence[str] = NAMED_MODELS) -> DataFrame:
+    """Accuracy of each model and of their majority vote on the same items:
+    model, items, correct, accuracy.
+
+    An item takes part when its rows hold one distinct label and every model has one distinct
+    prediction for it.  The vote is the class that more than half of the models predict;
+    without one it is wrong.
+    """
+    def only(value):  # the value of all rows that have one, NULL if they differ
+        return F.when(F.min(value) == F.max(value), F.min(value))
+
+    mine = [F.when(F.col("model") == m, F.col("prediction")) for m in models]
+    items = (scored.where(F.col("model").isin(list(models))).groupBy("item_id")
+             .agg(only(F.col("label")).alias("label"), *[only(p).alias(f"p{i}") for i, p in enumerate(mine)])
+             .dropna(subset=["label", *[f"p{i}" for i in range(len(models))]]))
+    hits = [F.col(f"p{i}") == F.col("label") for i in range(len(models))]
+    votes = sum((h.cast("int") for h in hits), F.lit(0))
+    hits.append(votes * 2 > len(models))
+    totals = items.agg(F.count(F.lit(1)).alias("items"),
+                       F.array(*[F.struct(F.lit(name).alias("model"), F.count_if(hit).alias("correct"))
+                                 for name, hit in zip([*models, "majority_vote"], hits)]).alias("rows"))
+    return totals.select("items", F.explode("rows").alias("r")).select(
+        "r.model", "items", "r.correct",
+        (100.0 * F.try_divide(F.col("r.correct").cast("double"), F.col("items"))).alias("accuracy"))

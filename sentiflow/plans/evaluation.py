@@ -68,6 +68,11 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.model_agreement(_scored(spark, data_dir, M.NAMED_MODELS), len(M.NAMED_MODELS))
 
 
+def majority_vote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the named models and of their majority vote: model, items, correct, accuracy."""
+    return M.majority_vote(_scored(spark, data_dir, M.NAMED_MODELS))
+
+
 def evaluate_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and per-label precision, recall and F1 of the three named models."""
     conf = M.confusion(_scored(spark, data_dir, M.NAMED_MODELS))
@@ -195,6 +200,26 @@ SELECT item_id, count(DISTINCT model)::INTEGER AS models,
 FROM ({_SCORED}) WHERE model IN ({_NAMED}) AND prediction IS NOT NULL GROUP BY item_id
 """
 
+MAJORITY_VOTE_ACCURACY_SQL = f"""
+WITH single AS (
+  SELECT item_id, model, any_value(prediction) AS prediction FROM ({_SCORED})
+  WHERE model IN ({_NAMED}) GROUP BY item_id, model HAVING count(DISTINCT prediction) = 1),
+labelled AS (
+  SELECT item_id, any_value(label) AS label FROM ({_SCORED})
+  WHERE model IN ({_NAMED}) GROUP BY item_id HAVING count(DISTINCT label) = 1),
+used AS (
+  SELECT *, count(*) OVER (PARTITION BY item_id) AS models,
+         count_if(prediction = label) OVER (PARTITION BY item_id) AS votes
+  FROM single JOIN labelled USING (item_id)),
+hits AS (
+  SELECT model, item_id, prediction = label AS hit FROM used WHERE models = 3
+  UNION ALL SELECT DISTINCT 'majority_vote', item_id, votes >= 2 FROM used WHERE models = 3)
+SELECT m.model, count(item_id)::BIGINT AS items, count_if(hit)::BIGINT AS correct,
+       100.0 * count_if(hit) / nullif(count(item_id), 0) AS accuracy
+FROM (SELECT unnest([{_NAMED}, 'majority_vote']) AS model) m LEFT JOIN hits h ON m.model = h.model
+GROUP BY m.model
+"""
+
 EVALUATE_CLASSIFIERS_SQL = f"""
 WITH s AS (SELECT * FROM ({_SCORED}) WHERE model IN ({_NAMED})),
      g AS (SELECT m AS model, l AS label FROM unnest([{_NAMED}]) t(m), unnest([0.0, 1.0]) u(l)),
