@@ -35,8 +35,6 @@ OPT_IN_MODELS = ("LinearSVCModel", "NaiveBayesModel")
 class Trained:
     features_model: PipelineModel
     classifiers: dict = field(default_factory=dict)
-    training_rows: int = 0
-    labels: tuple = ()
 
 
 # Changes whenever the features or classifier settings change, so that models
@@ -77,11 +75,15 @@ def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
     """Fit (or load) the feature model once, then each named classifier on the shared features.
 
     Words and bigrams that occur fewer than `min_count` times get no vector; raise it for large
-    corpora, whose rare terms would not fit the memory that fitting needs.
+    corpora, whose rare terms would not fit the memory that fitting needs.  When every model is
+    stored, the training rows are not read.
     """
-    n = train.count()
     pipe_path = f"{store}/features"
     refit_all = refit or not MO.is_stored(spark, pipe_path)
+    if not refit_all and all(MO.is_stored(spark, f"{store}/{name}") for name in models):
+        return Trained(MO.load_model(pipe_path, "PipelineModel"),
+                       {name: MO.load_model(f"{store}/{name}", name) for name in models})
+    n = train.count()
     pipe = MO.fit_or_load(
         spark, FE.feature_pipeline(seed, min_count=min_count, num_partitions=FE.embedding_partitions(
             n, spark.sparkContext.defaultParallelism)),
@@ -91,7 +93,7 @@ def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
         labels = tuple(sorted(r[0] for r in feats.select("label").distinct().collect()))
         n_classes = max(len(labels), int(max(labels)) + 1)
         n_features = len(feats.select(FE.FEATURES).first()[0])
-        trained = Trained(pipe, {}, n, labels)
+        trained = Trained(pipe)
 
         def fit_one(name):
             data = feats
@@ -170,12 +172,10 @@ def classify_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the feature model and the three classifiers; report per model:
     model, training_rows, label_count, training_accuracy."""
-    t = train_for(spark, data_dir)
-    scored = training_predictions(spark, data_dir, trained=t)
-    totals = M.model_totals(M.confusion(scored))
-    return totals.select("model", F.lit(t.training_rows).cast("bigint").alias("training_rows"),
-                         F.lit(len(t.labels)).cast("bigint").alias("label_count"),
-                         F.col("accuracy").alias("training_accuracy"))
+    hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0))
+    return M.confusion(training_predictions(spark, data_dir)).groupBy("model").agg(
+        F.sum("rows").alias("training_rows"), F.count_distinct("label").alias("label_count"),
+        (100.0 * hits / F.sum("rows")).alias("training_accuracy"))
 
 
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
