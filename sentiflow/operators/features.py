@@ -20,28 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
+from .partitioning import spread
 
 TEXT = "sentences"
 FEATURES = "vectors"
 
-# Rows of training text per Word2Vec training partition.  Small corpora train
-# in one task as with MLlib's default; larger ones are split (MLlib averages
-# the partitions' vectors after each iteration) so that no single task
-# trains on everything.  The count is capped by the cluster's parallelism.
-ROWS_PER_EMBEDDING_PARTITION = 10_000
-
-
-def embedding_partitions(rows: int, max_partitions: int,
-                         rows_per_partition: int = ROWS_PER_EMBEDDING_PARTITION) -> int:
-    return max(1, min(-(-rows // rows_per_partition), max_partitions))
+# Tasks that each learn embeddings from a part of the text, averaged after every iteration.
+# One task gives equal vectors in every run; several don't, but are needed for large corpora.
+EMBEDDING_PARTITIONS = 1
 
 
 def feature_pipeline(seed: int = 42, word_size: int = 3, bigram_size: int = 6,
-                     min_count: int = 0, num_partitions: int = 1, max_iter: int = 1,
+                     min_count: int = 0, num_partitions: int = EMBEDDING_PARTITIONS, max_iter: int = 1,
                      window_size: int = 5, text_col: str = TEXT,
                      features_col: str = FEATURES) -> Pipeline:
     """The unfitted feature model; defaults: vector sizes 3 and 6, every token kept
-    (minimum count 0), window 5, one iteration, one training partition."""
+    (minimum count 0), window 5, one iteration, trained in `EMBEDDING_PARTITIONS` tasks."""
     tokenizer = RegexTokenizer(inputCol=text_col, outputCol="words", pattern=TOKEN_PATTERN,
                                gaps=False, toLowercase=True)
     remover = StopWordsRemover(inputCol="words", outputCol="filtered",
@@ -67,18 +61,22 @@ def _fit_together(estimators, df: DataFrame) -> list:
 
 
 def fit_feature_model(pipeline: Pipeline, df: DataFrame) -> PipelineModel:
-    """Fit the feature pipeline: the same model `pipeline.fit(df)` gives, with less work.
+    """Fit the feature pipeline with less work than `pipeline.fit(df)`.
 
     The token stages run once on persisted rows instead of once per later
     stage, the two embeddings are fitted together, and so are the two scalers.
+    Rows are dealt out and ordered by their content, so the model doesn't depend
+    on how the input was partitioned.
     """
     (tokenizer, remover, ngrams, word_vectors, bigram_vectors,
      word_scaler, bigram_scaler, assembler) = pipeline.getStages()
     prepared = ngrams.transform(remover.transform(tokenizer.transform(df)))
-    prepared = prepared.select("ngrams", "filtered").persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = (prepared.repartition(word_vectors.getNumPartitions(), F.xxhash64(*df.columns))
+                .sortWithinPartitions(*df.columns).select("ngrams", "filtered"))
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         words_model, grams_model = _fit_together([word_vectors, bigram_vectors], prepared)
-        vectors = grams_model.transform(words_model.transform(prepared)).select("vfiltered", "vngrams")
+        vectors = grams_model.transform(words_model.transform(spread(prepared))).select("vfiltered", "vngrams")
         vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             word_scale, gram_scale = _fit_together([word_scaler, bigram_scaler], vectors)
@@ -124,10 +122,13 @@ def featurize(model: PipelineModel, df: DataFrame, keep: list[str],
     return featurize_by_join(model, df, keep)
 
 
-def _mean_vector(sums: list, count: Column) -> Column:
-    """Sum of known terms' vectors divided by all terms; no terms gives zeros."""
-    return array_to_vector(F.array(*[
-        F.when(count > 0, F.coalesce(s, F.lit(0.0)) / count).otherwise(F.lit(0.0)) for s in sums]))
+def _mean_vector(found: str, size: int, terms: str) -> Column:
+    """Known terms' vectors added in the order of the text, divided by the number of all terms."""
+    zeros = F.array(*[F.lit(0.0)] * size)
+    total = F.aggregate(F.array_sort(F.coalesce(found, F.array())), zeros,
+                        lambda sums, x: F.zip_with(sums, x["v"], lambda a, b: a + b))
+    share = F.when(F.size(terms) > 0, F.lit(1.0) / F.size(terms)).otherwise(F.lit(0.0))
+    return array_to_vector(F.transform(total, lambda x: x * share))
 
 
 def featurize_by_join(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -135,8 +136,8 @@ def featurize_by_join(model: PipelineModel, df: DataFrame, keep: list[str]) -> D
 
     Each message's tokens and bigrams are exploded with a message key and
     joined with the learned vectors (a shuffle join, which AQE splits when a
-    term is very frequent); the per-message sums are joined back and divided
-    by the token counts, as MLlib's transform does.  The tokenised rows are
+    term is very frequent).  Vectors are added in the order of the text, as
+    MLlib's transform does, so both ways give equal numbers.  The tokenised rows are
     checkpointed so both uses see the same message keys.
     """
     (tokenizer, remover, ngrams, words_model, grams_model,
@@ -145,29 +146,23 @@ def featurize_by_join(model: PipelineModel, df: DataFrame, keep: list[str]) -> D
     base = (prepared.select(*keep, "filtered", "ngrams")
             .withColumn("_msg", F.monotonically_increasing_id())
             .checkpoint(eager=True))
-    d_w, d_g = words_model.getVectorSize(), grams_model.getVectorSize()
     table = (words_model.getVectors().select(F.lit("w").alias("kind"), F.col("word").alias("term"),
                                              vector_to_array("vector").alias("v"))
              .unionByName(grams_model.getVectors().select(
                  F.lit("g").alias("kind"), F.col("word").alias("term"),
                  vector_to_array("vector").alias("v"))))
-    items = F.concat(
-        F.transform("filtered", lambda t: F.struct(F.lit("w").alias("kind"), t.alias("term"))),
-        F.transform("ngrams", lambda t: F.struct(F.lit("g").alias("kind"), t.alias("term"))))
-    exploded = base.select("_msg", F.explode(items).alias("it")).select(
-        "_msg", F.col("it.kind").alias("kind"), F.col("it.term").alias("term"))
-    matched = exploded.join(table, ["kind", "term"])
-    is_w, is_g = F.col("kind") == "w", F.col("kind") == "g"
-    sums = matched.groupBy("_msg").agg(
-        *[F.sum(F.when(is_w, F.col("v")[i])).alias(f"_w{i}") for i in range(d_w)],
-        *[F.sum(F.when(is_g, F.col("v")[i])).alias(f"_g{i}") for i in range(d_g)])
-    joined = base.join(sums, "_msg", "left")
-    vectors = joined.select(
+
+    def items(kind: str, terms: str) -> DataFrame:
+        return base.select("_msg", F.lit(kind).alias("kind"), F.posexplode(terms).alias("at", "term"))
+
+    matched = items("w", "filtered").union(items("g", "ngrams")).join(table, ["kind", "term"])
+    found = matched.groupBy("_msg").agg(*[
+        F.collect_list(F.when(F.col("kind") == kind, F.struct("at", "v"))).alias(f"_{kind}")
+        for kind in ("w", "g")])
+    vectors = base.join(found, "_msg", "left").select(
         *keep,
-        _mean_vector([F.col(f"_w{i}") for i in range(d_w)], F.size("filtered")).alias(
-            words_model.getOutputCol()),
-        _mean_vector([F.col(f"_g{i}") for i in range(d_g)], F.size("ngrams")).alias(
-            grams_model.getOutputCol()))
+        _mean_vector("_w", words_model.getVectorSize(), "filtered").alias(words_model.getOutputCol()),
+        _mean_vector("_g", grams_model.getVectorSize(), "ngrams").alias(grams_model.getOutputCol()))
     scaled = gram_scale.transform(word_scale.transform(vectors))
     return assembler.transform(scaled).select(*keep, FEATURES)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -22,9 +23,11 @@ from ..operators import labels as L
 from ..operators import metrics as M
 from ..operators import models as MO
 from ..operators.partitioning import spread
-from ..session import qualified_path, shared_dir
+from ..session import new_run_dir, qualified_path, shared_dir
 from ..operators import uploads as U
-from ..sources.tables import STREAM_LINES, TRAIN_MESSAGES, UPLOAD_LINES, read_table
+from ..functions.parse import decimal_or_null
+from ..functions.text import tokens
+from ..sources.tables import PREDICTION_FILES, STREAM_LINES, TRAIN_MESSAGES, UPLOAD_LINES, read_table
 
 SEED = 42
 MAIN_MODELS = M.NAMED_MODELS
@@ -39,14 +42,17 @@ class Trained:
 
 # Changes whenever the features or classifier settings change, so that models
 # stored by an earlier version are never loaded next to newer ones.
-MODEL_FORMAT = "features=w2v3+w2v6,minmax;rows_per_w2v_partition=10000;rf200,lr,mlp18-36-6"
+MODEL_FORMAT = "features=w2v3+w2v6,minmax,ordered;rf200,lr,mlp18-36-6"
 
 
-def models_dir(spark: SparkSession, data_dir: str, seed: int = SEED, min_count: int = 0) -> str:
+def models_dir(spark: SparkSession, data_dir: str, seed: int = SEED, min_count: int = 0,
+               embedding_partitions: int = FE.EMBEDDING_PARTITIONS) -> str:
     """Where the models of a data folder are stored, below the shared folder."""
     ident = f"{qualified_path(spark, data_dir)}|seed={seed}|{MODEL_FORMAT}"
     if min_count:
         ident += f"|min_count={min_count}"
+    if embedding_partitions != 1:
+        ident += f"|embedding_partitions={embedding_partitions}"
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/models-{key}"
 
@@ -71,22 +77,22 @@ def _estimator(name: str, n_features: int, n_classes: int, seed: int):
 
 
 def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
-          refit: bool = False, seed: int = SEED, min_count: int = 0) -> Trained:
+          refit: bool = False, seed: int = SEED, min_count: int = 0,
+          embedding_partitions: int = FE.EMBEDDING_PARTITIONS) -> Trained:
     """Fit (or load) the feature model once, then each named classifier on the shared features.
 
     Words and bigrams that occur fewer than `min_count` times get no vector; raise it for large
-    corpora, whose rare terms would not fit the memory that fitting needs.  When every model is
-    stored, the training rows are not read.
+    corpora, whose rare terms would not fit the memory that fitting needs.  Their embeddings also
+    need more than one task, `embedding_partitions`; vectors then differ a little from run to run.
+    When every model is stored, the training rows are not read.
     """
     pipe_path = f"{store}/features"
     refit_all = refit or not MO.is_stored(spark, pipe_path)
     if not refit_all and all(MO.is_stored(spark, f"{store}/{name}") for name in models):
         return Trained(MO.load_model(pipe_path, "PipelineModel"),
                        {name: MO.load_model(f"{store}/{name}", name) for name in models})
-    n = train.count()
     pipe = MO.fit_or_load(
-        spark, FE.feature_pipeline(seed, min_count=min_count, num_partitions=FE.embedding_partitions(
-            n, spark.sparkContext.defaultParallelism)),
+        spark, FE.feature_pipeline(seed, min_count=min_count, num_partitions=embedding_partitions),
         FE.with_text(train), pipe_path, "PipelineModel", refit_all, fit=FE.fit_feature_model)
     feats = FE.featurize(pipe, train, ["label"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -115,16 +121,16 @@ _LOADED: dict[tuple, Trained] = {}
 
 
 def train_for(spark: SparkSession, data_dir: str, models=MAIN_MODELS, refit: bool = False,
-              min_count: int = 0) -> Trained:
+              min_count: int = 0, embedding_partitions: int = FE.EMBEDDING_PARTITIONS) -> Trained:
     """The models of a data folder: fitted once, then loaded, then kept for the session."""
-    store = models_dir(spark, data_dir, min_count=min_count)
+    store = models_dir(spark, data_dir, min_count=min_count, embedding_partitions=embedding_partitions)
     key = (spark.sparkContext.applicationId, store, tuple(models))
     if refit or key not in _LOADED:
         if refit:
             for k in [k for k in _LOADED if k[1] == store]:
                 del _LOADED[k]
         _LOADED[key] = train(spark, training_rows(spark, data_dir), store, models, refit,
-                             min_count=min_count)
+                             min_count=min_count, embedding_partitions=embedding_partitions)
     return _LOADED[key]
 
 
@@ -223,6 +229,36 @@ def held_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.training_report(M.confusion(MO.score(t.classifiers, feats, ["item_id", "label"])))
 
 
+def compare_minimum_counts(spark: SparkSession, data_dir: str, min_counts=(0, 5)) -> DataFrame:
+    """What leaving out rare terms costs: vocabulary and held-out accuracy for each minimum count.
+
+    One fifth of the rows, by the checksum of the text, is held out.  Returns min_count,
+    model, words, bigrams (distinct terms with a vector), training_rows, test_rows,
+    accuracy and baseline (the share of the training rows' most frequent label), the last
+    two in percent and null without test rows.
+    """
+    rows = training_rows(spark, data_dir)
+    held_out = F.crc32(F.col(FE.TEXT).cast("binary")) % 5 == 1
+    train_part, held = rows.where(~held_out), rows.where(held_out)
+    counts = L.label_distribution(train_part).orderBy(F.desc("samples"), "label").collect()
+    reports = []
+    for min_count in min_counts:
+        t = train(spark, train_part, models_dir(spark, data_dir, min_count=min_count) + "-counts",
+                  min_count=min_count)
+        sizes = [FE.vocabulary_size(m) for m in FE.embedding_stages(t.features_model)]
+        fitted = spark.createDataFrame(
+            [(min_count, name, *sizes, sum(c.samples for c in counts)) for name in t.classifiers],
+            "min_count int, model string, words bigint, bigrams bigint, training_rows bigint")
+        scored = MO.score(t.classifiers, FE.featurize(t.features_model, held, ["label"]), ["label"])
+        tested = scored.groupBy("model").agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            (100 * F.avg((F.col("label") == F.col("prediction")).cast("double"))).alias("accuracy"),
+            (100 * F.avg((F.col("label") == counts[0].label).cast("double"))).alias("baseline"))
+        reports.append(fitted.join(tested, "model", "left").select(
+            *fitted.columns, F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "accuracy", "baseline"))
+    return reduce(DataFrame.union, reports)
+
+
 def train_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the uploaded training files themselves and check the result.
 
@@ -247,3 +283,45 @@ def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", F.col("text").alias(FE.TEXT))
     feats = FE.featurize(t.features_model, lines, ["line_id", FE.TEXT])
     return MO.score(t.classifiers, feats, ["line_id", FE.TEXT])
+
+
+def messages_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received texts that the training corpus lacks, with the models' votes, to pick what to label.
+
+    Returns sentences, lines (how often the text arrived), positive_votes (models that predict
+    1) and disputed (the models disagree).  Texts without tokens are left out.
+    """
+    t = train_for(spark, data_dir)
+    lines = spread(read_table(spark, data_dir, STREAM_LINES)).select(F.col("text").alias(FE.TEXT))
+    known = L.training_set(read_table(spark, data_dir, TRAIN_MESSAGES)).select(FE.TEXT).distinct()
+    new = (lines.groupBy(FE.TEXT).agg(F.count(F.lit(1)).alias("lines"))
+           .where(F.size(tokens(FE.TEXT)) > 0).join(known, FE.TEXT, "left_anti"))
+    keep = [FE.TEXT, "lines"]
+    votes = F.count_if(F.col("prediction") == 1.0).cast("int")
+    return (MO.score(t.classifiers, FE.featurize(t.features_model, new, keep), keep)
+            .groupBy(*keep).agg(votes.alias("positive_votes"))
+            .withColumn("disputed", F.col("positive_votes").between(1, len(t.classifiers) - 1)))
+
+
+def rescore_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions beside those of newly fitted models, to see what replacing the models changes.
+
+    The new models are stored in a folder of their own; those in use stay as they are.  Returns
+    model, file_name, datetime, sentences, old_prediction (null unless 0 or 1), new_prediction
+    (null for models that aren't trained here) and changed (null when either is).
+    """
+    t = train(spark, training_rows(spark, data_dir), new_run_dir(spark, "new-models"))
+    old = F.when(decimal_or_null("prediction").isin(0.0, 1.0), decimal_or_null("prediction"))
+    rows = spread(read_table(spark, data_dir, PREDICTION_FILES)).select(
+        F.col("model").alias("stored_model"), "file_name", "datetime",
+        F.col("sentences").alias("message"), old.alias("old_prediction"),
+        F.col("sentences").alias(FE.TEXT))
+    keep = ["stored_model", "file_name", "datetime", "message", "old_prediction"]
+    scored = MO.score(t.classifiers, FE.featurize(t.features_model, rows, keep), keep)
+    # Every row comes once per new model: keep that of its own, or any one when it has none.
+    own = F.when(F.col("stored_model").isin(*t.classifiers), F.col("stored_model"))
+    return (scored.where(F.col("model") == F.coalesce(own, F.lit(next(iter(t.classifiers)))))
+            .select(F.col("stored_model").alias("model"), "file_name", "datetime",
+                    F.col("message").alias("sentences"), "old_prediction",
+                    F.when(own.isNotNull(), F.col("prediction")).alias("new_prediction"))
+            .withColumn("changed", F.col("old_prediction") != F.col("new_prediction")))

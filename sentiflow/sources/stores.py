@@ -83,6 +83,21 @@ def read_word_partials(spark: SparkSession, root: str) -> DataFrame:
                       "batch_id bigint, datetime string, word string, count bigint")
 
 
+def write_run_totals(totals: DataFrame, history: str, run: str) -> None:
+    """Store one run's (word, count) rows for later runs; a repeated run replaces its own."""
+    _overwrite_partitions(totals.select("word", "count", F.lit(run).alias("run")), history, "parquet", ["run"])
+
+
+def read_run_totals(spark: SparkSession, history: str) -> DataFrame:
+    """What all runs have stored: word, count, run."""
+    schema = "word string, count bigint, run string"
+    try:
+        return spark.read.schema(schema).parquet(history)
+    except AnalysisException as exc:
+        _nothing_stored(exc)
+        return spark.createDataFrame([], schema)
+
+
 def write_batch_predictions(scored: DataFrame, root: str) -> None:
     """Store one batch's predictions under model=<name>/batch_id=<n>; replays replace."""
     _overwrite_partitions(scored, f"{root}/predictions", "parquet", ["model", "batch_id"])

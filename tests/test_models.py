@@ -144,7 +144,51 @@ def test_distributed_featurizing_equals_broadcast(spark):
     slow = FE.featurize(model, rows, ["item_id", "sentences"], broadcast_limit=0)
     a = sorted((r.item_id, r.sentences, tuple(r.vectors.toArray())) for r in fast.collect())
     b = sorted((r.item_id, r.sentences, tuple(r.vectors.toArray())) for r in slow.collect())
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:2] == y[:2]
-        assert np.allclose(x[2], y[2], rtol=1e-9, atol=1e-12)
+    assert a == b
+
+
+def test_feature_model_is_the_same_for_any_partitioning(spark):
+    corpus = separable_corpus(spark)
+    vectors = []
+    for parts in (1, 5):
+        model = FE.fit_feature_model(FE.feature_pipeline(), corpus.repartition(parts))
+        vectors.append([r for m in FE.embedding_stages(model)
+                        for r in FE.vectors_table(m, "term").orderBy("term").collect()])
+    assert vectors[0] == vectors[1]
+
+
+def test_new_models_show_changed_predictions(spark):
+    rows = training.rescore_stored_predictions(spark, scale_dir("sf0.001")).collect()
+    stored = spark.read.parquet(f"{scale_dir('sf0.001')}/prediction_files.parquet")
+    assert len(rows) == stored.count()
+    seen = {}
+    for r in rows:
+        assert seen.setdefault((r.model, r.sentences), r.new_prediction) == r.new_prediction
+        assert (r.new_prediction is None) == (r.model not in training.MAIN_MODELS)
+        both = r.old_prediction is not None and r.new_prediction is not None
+        assert r.changed == (r.old_prediction != r.new_prediction if both else None)
+
+
+def test_votes_on_unlabelled_messages_match_the_scores(spark):
+    data_dir = scale_dir("sf0.001")
+    votes, lines = {}, {}
+    for r in training.score_models(spark, data_dir).collect():
+        votes.setdefault(r.sentences, {})[r.model] = r.prediction
+        lines.setdefault(r.sentences, []).append(r.line_id)
+    known = {r.sentences for r in training.training_rows(spark, data_dir).collect()}
+    found = training.messages_to_label(spark, data_dir).collect()
+    assert found and not known & {r.sentences for r in found}
+    assert len({r.sentences for r in found}) == len(found)
+    for r in found:
+        assert r.positive_votes == sum(votes[r.sentences].values())
+        assert r.lines == len(lines[r.sentences]) / 3
+        assert r.disputed == (r.positive_votes in (1, 2))
+
+
+def test_minimum_counts_shrink_the_vocabulary(spark):
+    rows = training.compare_minimum_counts(spark, scale_dir("sf0.001")).collect()
+    assert len({(r.min_count, r.model) for r in rows}) == len(rows) == 6
+    size = {r.min_count: (r.words, r.bigrams) for r in rows}
+    assert size[5][0] < size[0][0] and size[5][1] < size[0][1]
+    total = training.training_rows(spark, scale_dir("sf0.001")).count()
+    assert all(r.training_rows + r.test_rows == total and 0 <= r.accuracy <= 100 for r in rows)

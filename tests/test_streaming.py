@@ -11,7 +11,7 @@ from sentiflow.functions import text as T
 from sentiflow.functions.parse import utc_text
 from sentiflow.sources import stores
 from sentiflow.streaming import job
-from sentiflow.streaming.fanout import MessageBatchHandler, batch_word_partials
+from sentiflow.streaming.fanout import MessageBatchHandler, batch_word_partials, replay_dead_letters
 from sentiflow.streaming.sources import message_stream
 
 # Made-up received lines for the test; the last two are an empty line and one word.
@@ -156,3 +156,32 @@ def test_batch_time_is_utc_text_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r.d for r in rows] == [t[:19] for t in times]
+
+
+def test_replayed_dead_letters_count_once(spark, landing, tmp_path):
+    root = str(tmp_path / "run")
+
+    def reject(batch, batch_id):
+        if batch_id != 0:
+            raise ValueError("rejected")
+
+    job.run_stream(message_stream(spark, landing, 1), MessageBatchHandler(root, validate=reject),
+                   f"{root}/checkpoint")
+    set_aside = stores.read_dead_letters(spark, root).count()
+    assert set_aside
+    replay_dead_letters(spark, root, MessageBatchHandler(root, validate=reject))
+    assert stores.read_dead_letters(spark, root).count() == set_aside
+    for _ in range(2):
+        replay_dead_letters(spark, root, MessageBatchHandler(root))
+        assert stores.read_dead_letters(spark, root).count() == 0
+        assert totals(spark, root) == dict(expected_totals(FX1))
+
+
+def test_later_run_adds_what_earlier_runs_stored(spark, landing, tmp_path):
+    history = str(tmp_path / "history")
+    for run in ("a", "b", "a", "b"):    # repeated runs change nothing
+        root = str(tmp_path / run)
+        job.run_stream(message_stream(spark, landing, 1), MessageBatchHandler(root), f"{root}/checkpoint")
+        job.finalize_run(spark, root, history, run)
+    final = {r.word: r["count"] for r in job.final_totals(spark, root).collect()}
+    assert final == {word: 2 * n for word, n in expected_totals(FX1).items()}
