@@ -37,7 +37,6 @@ PURITY = 0.8            # share of a term's documents that must be toxic
 SURPRISE = 14           # a term passes by chance once in about e^14 trials
 VARIETY = 0.2           # least contexts per toxic document; passages copied around have few
 FUZZY_FROM = 6          # shorter terms match exactly: one edit turns them into other words
-MAX_TERMS = 5_000       # size of the learned lexicon, best terms first
 MAX_LABELLED = 50_000   # labelled texts that the weights are fitted on, chosen by a hash
 # Weights (bias, plain matches, quoted matches) before any label is seen.
 PRIOR = np.array([-2.5, 5.0, 1.0])
@@ -146,29 +145,30 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def contexts(docs: DataFrame, words: set[str], stems: set[str]) -> dict[str, int]:
-    """Number of different words that stand before each term in the toxic rows of `docs`.
+def with_stems(words: DataFrame) -> DataFrame:
+    """The rows of `words` by term: each word, and each beginning of it that may be a stem, marked "-"."""
+    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-"))) for n in STEM_LENGTHS]
+    others = [c for c in words.columns if c != "word"]
+    return words.select(F.explode(F.array("word", *stems)).alias("term"), *others).where("term is not null")
+
+
+def contexts(docs: DataFrame) -> DataFrame:
+    """(term, contexts): different words that stand before each term in the toxic rows of `docs`.
 
     Copies of one text give a term one context, however many there are.
     """
-    lengths = sorted({len(s) for s in stems})
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = set()
             for text in batch.column("text").to_pylist():
                 tokens = [w.strip(MARKS) for w in (text or "").lower().split()]
-                for before, word in zip(["", *tokens], tokens):
-                    if word in words:
-                        pairs.add((word, before))
-                    pairs.update((word[:n] + "-", before) for n in lengths if word[:n] in stems)
+                pairs.update(zip(tokens, ["", *tokens]))
             yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.string()),
                                               pa.array([p[1] for p in pairs], pa.string())],
-                                             ["term", "before"])
+                                             ["word", "before"])
 
-    found = (docs.where("toxic = 1").mapInArrow(find, "term string, before string")
-             .groupBy("term").agg(F.count_distinct("before").alias("n")))
-    return {r.term: r.n for r in found.collect()}
+    pairs = docs.where("toxic = 1").mapInArrow(find, "word string, before string").distinct()
+    return with_stems(pairs).groupBy("term").agg(F.count_distinct("before").alias("contexts"))
 
 
 def learn_lexicon(docs: DataFrame) -> Lexicon:
@@ -182,18 +182,13 @@ def learn_lexicon(docs: DataFrame) -> Lexicon:
     if not (kinds.get(1) and kinds.get(0)):
         return Lexicon(set(SEED_WORDS), set())
     counts = stored(word_counts(docs), "words")
-    stems = (counts.select(F.explode(F.array(*[
-        F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-")))
-        for n in STEM_LENGTHS])).alias("word"), "toxic", "clean").where("word is not null")
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    found = (counts.union(stems)
-             .where(f"toxic >= {LEAST_TEXTS} and toxic >= {PURITY} * (toxic + clean)")
-             .orderBy(F.desc("toxic"), "word").limit(MAX_TERMS).collect())
-    best = {r.word: r.toxic for r in found}
-    seen = contexts(docs, {t for t in best if t[-1] != "-"}, {t[:-1] for t in best if t[-1] == "-"})
-    needed = SURPRISE / np.log((kinds[0] + kinds[1]) / kinds[1])
-    best = {t: n for t, n in best.items()
-            if min(n, seen.get(t, 0)) >= max(LEAST_TEXTS, needed, VARIETY * min(n, 1000))}
+    terms = with_stems(counts).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    needed = max(LEAST_TEXTS, float(SURPRISE / np.log((kinds[0] + kinds[1]) / kinds[1])))
+    found = (terms.where((F.col("toxic") >= needed) & (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("clean"))))
+             .join(contexts(docs), "term")
+             .where((F.col("contexts") >= needed)
+                    & (F.col("contexts") >= VARIETY * F.least("toxic", F.lit(1000)))))
+    best = {r.term: r.toxic for r in found.select("term", "toxic").collect()}
     longest = Counter()
     for term, n in best.items():
         bare = term.rstrip("-")

@@ -189,6 +189,16 @@ def test_quotation_counts_less_than_abuse(spark, empty):
     assert toxicity.toxicity_scores(empty, model).count() == 0
 
 
+def test_copies_of_a_long_text_leave_room_for_other_terms(spark):
+    # Texts made up for the test: one toxic text of many words, copied, and varied abuse.
+    long = " ".join(f"{a}{b}{c}" for a in WORDS for b in WORDS for c in WORDS[:3])
+    texts = ([(long, 1)] * 40 + [(f"{w} clown {w}", 1) for w in WORDS[:30]]
+             + [(f"{w} {v}", 0) for w in WORDS for v in WORDS[:5]])
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(texts, "text string, toxic int"))
+    assert lexicon.match("clown") == 1
+    assert lexicon.match(long.split()[50]) == 0
+
+
 @pytest.mark.parametrize("job, label, folds, held", [
     (queries.score_quality, "quality", 0.98, 4), (queries.score_toxicity, "toxic", 0.95, 5)])
 def test_held_out_accuracy(spark, job, label, folds, held):
