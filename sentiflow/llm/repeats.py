@@ -13,7 +13,9 @@ fit one task.  So strings are first given to tasks by their content:
    Each task sorts their suffixes, and equal beginnings of neighbours are repeats.
 
 A passage that very many documents share is settled early: of equal strings within a batch,
-only those of its smallest doc_id travel on.
+only those of its smallest doc_id travel on.  At the borders of such a passage the strings
+differ in each document but have one key.  So the strings of common keys are cut into single
+ones of `LENGTH` bytes, which are dealt out by a hash of the whole string.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ LENGTH = 50
 GRAM = 20
 RANGE_BYTES = 16 << 20      # bytes of text per range of keys
 SORT_BYTES = 2 << 20        # bytes whose suffixes are sorted together
+COMMON = 200                # texts with one key, from which on its strings are dealt out singly
 LAST_ID = 2 ** 63 - 1       # a null doc_id comes after all others
 
 
@@ -134,11 +137,44 @@ def _shared_keys(packed: DataFrame) -> DataFrame:
     return packed.repartition("range").mapInArrow(find, "text_id long, key long")
 
 
+def _common_keys(texts: DataFrame, ranges: int) -> set[int]:
+    """Short keys of very many texts.  The bound rises with the corpus, so that they stay few."""
+    counts = texts.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return {r.key for r in counts.where(F.col("n") > max(COMMON, ranges)).select("key").collect()}
+
+
+def _single_strings(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple]:
+    """Rows of `_strings` for each string of `LENGTH` bytes in `stretches` (doc_id, start, string)."""
+    lowest: dict[bytes, int] = {}
+    for doc_id, _, stretch in stretches:
+        for i in range(len(stretch) - LENGTH + 1):
+            string = stretch[i:i + LENGTH]
+            if lowest.get(string, LAST_ID) >= doc_id:
+                lowest[string] = doc_id
+    for doc_id, start, stretch in stretches:
+        known = 0   # strings just before this one that are known to be repeats
+        for i in range(len(stretch) - LENGTH + 1):
+            string = stretch[i:i + LENGTH]
+            if lowest[string] < doc_id:
+                known += 1
+                continue
+            if known:
+                yield doc_id ^ start, doc_id, start + i - known, None, known + LENGTH - 1
+                known = 0
+            key = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True)
+            yield key, doc_id, start + i, string, None
+        if known:
+            end = start + len(stretch)
+            yield doc_id ^ start, doc_id, end - known - LENGTH + 1, None, known + LENGTH - 1
+
+
 def _strings(texts: DataFrame, ranges: int) -> DataFrame:
     """(key, doc_id, start, string, known): stretches of text whose strings have one shared key.
 
     A stretch that a smaller doc_id of the batch has as well is `known` to be a repeat.
+    Stretches with a common key are cut into single strings, keyed by their whole content.
     """
+    common = _common_keys(texts, ranges)
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
                         ("string", pa.binary()), ("known", pa.int64())])
 
@@ -157,8 +193,10 @@ def _strings(texts: DataFrame, ranges: int) -> DataFrame:
                     found.append((key, doc_id, start, string))
                     if lowest.get(string, LAST_ID) >= doc_id:
                         lowest[string] = doc_id
-            rows = [(k, d, s, x, None) if d == lowest[x] else (-1 - k, d, s, None, len(x))
-                    for k, d, s, x in found]
+            # What is known needs no comparison, so any key will do that spreads it.
+            rows = [(k, d, s, x, None) if d == lowest[x] else (d ^ s, d, s, None, len(x))
+                    for k, d, s, x in found if d != lowest[x] or k not in common]
+            rows += _single_strings([(d, s, x) for k, d, s, x in found if d == lowest[x] and k in common])
             for start in range(0, len(rows), 50_000):
                 columns = zip(schema.names, zip(*rows[start:start + 50_000]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, schema.field(n).type) for n, c in columns],
@@ -198,17 +236,7 @@ def _spans(strings: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(ids[new]), pa.array(places[new]), pa.array(places[last] + LENGTH)], schema=schema)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            known = batch.filter(pc.is_null(batch.column("string")))
-            ends = pc.add(known.column("start"), known.column("known"))
-            yield pa.RecordBatch.from_arrays([known.column("doc_id"), known.column("start"), ends],
-                                             schema=schema)
-            waiting.append(batch.filter(pc.is_valid(batch.column("string"))))
-        if not waiting:
-            return
-        table = pa.Table.from_batches(waiting).sort_by("key")
+    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
         keys = table.column("key").to_numpy()
         sizes = np.cumsum(pc.binary_length(table.column("string")).to_numpy())
         at = 0
@@ -221,7 +249,29 @@ def _spans(strings: DataFrame) -> DataFrame:
             yield spans(ids[owner], starts[owner] + offset)
             at = end
 
-    return strings.repartition("key").mapInArrow(find, "doc_id long, start long, end long")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            known = batch.filter(pc.is_null(batch.column("string")))
+            ends = pc.add(known.column("start"), known.column("known"))
+            yield pa.RecordBatch.from_arrays([known.column("doc_id"), known.column("start"), ends],
+                                             schema=schema)
+            new = batch.filter(pc.is_valid(batch.column("string")))
+            if not len(new):
+                continue
+            waiting.append(new)
+            size += new.nbytes
+            if size >= SORT_BYTES:      # the last key may go on in the next batch
+                table = pa.Table.from_batches(waiting)
+                done = int(np.searchsorted(table.column("key").to_numpy(), new.column("key")[-1].as_py()))
+                yield from compared(table.slice(0, done))
+                waiting = table.slice(done).to_batches()
+                size = sum(b.nbytes for b in waiting)
+        if waiting:
+            yield from compared(pa.Table.from_batches(waiting))
+
+    return (strings.repartition("key").sortWithinPartitions("key")
+            .mapInArrow(find, "doc_id long, start long, end long"))
 
 
 def _cut(texts: DataFrame) -> DataFrame:

@@ -70,7 +70,27 @@ def test_similar_documents_match_all_pairs(docs, rows, empty):
     assert shingle_join.similar_documents(empty).count() == 0
 
 
-def test_repeats_match_every_window(docs, rows, empty):
+def test_strings_around_a_common_passage_are_dealt_out_evenly(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 20)
+    rng = random.Random(5)
+    shared = " ".join(rng.choice(WORDS) for _ in range(30)).encode()
+    around = lambda: " ".join(rng.choice(WORDS) for _ in range(20)).encode()
+    texts = [around() + shared + around() for _ in range(300)]
+    keys = [repeats._short(repeats.string_keys(repeats.np.frombuffer(t, "uint8")), 1).view("int64").tolist()
+            for t in texts]
+    frame = spark.createDataFrame([(i, i, t, k) for i, (t, k) in enumerate(zip(texts, keys))],
+                                  "text_no long, doc_id long, text binary, keys array<long>").coalesce(1)
+    largest = repeats._strings(frame, 1).groupBy("key").count().agg(F.max("count")).first()[0]
+    assert largest < 100
+
+
+def test_repeats_match_every_window(docs, rows, empty, monkeypatch):
+    check_repeats(docs, rows, empty)
+    monkeypatch.setattr(repeats, "COMMON", 2)   # nearly all strings are dealt out singly
+    check_repeats(docs, rows, empty)
+
+
+def check_repeats(docs, rows, empty):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):
         data = (text or "").encode()
