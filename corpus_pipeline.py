@@ -29,24 +29,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest doc_id, of each group of similar ones; see `similar_documents`."""
-    copies = (shingle_join.similar_documents(docs).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("copy_id")))
-    keyed = docs.select(F.struct("*").alias("row"), _identity(docs).alias("id"))
-    return (keyed.join(copies, keyed.id == copies.copy_id, "left_anti")
-            .dropDuplicates(["id"]).select("row.*"))
+    keyed = docs.select(F.struct("*").alias("row"), docs["doc_id"].cast("long").alias("id"),
+                        F.sha2(docs["text"].cast("binary"), 256).alias("digest"))
+    # Different texts may have one doc_id, so each is compared under a number, in the order of ids.
+    texts = stored(keyed.dropDuplicates(["id", "digest"]).orderBy("id", "digest")
+                   .withColumn("number", F.monotonically_increasing_id()), "numbered")
+    compared = texts.where("id is not null").select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    copies = (shingle_join.similar_documents(compared).where("doc_id <> component_id")
+              .select(F.col("doc_id").alias("number")))
+    return texts.join(copies, "number", "left_anti").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing left go."""
     places, left = repeats.without_repeats(docs)
     copies = (places.where((F.col("place") > F.col("first_id")) & (F.col("n_bytes") >= repeats.LENGTH))
-              .select("place").distinct())
+              .select("place", F.col("digest").alias("copy_digest")).distinct())
     # A cut may split a character; what is left of it goes too.
     rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     left = left.select(F.col("digest").alias("cut_digest"), rest.alias("rest"))
     keyed = docs.select(F.struct("*").alias("row"), F.sha2(docs["text"].cast("binary"), 256).alias("digest"),
                         F.coalesce(docs["doc_id"].cast("long"), F.lit(repeats.LAST_ID)).alias("id"))
-    joined = (keyed.join(copies, keyed.id == copies.place, "left_anti")
+    joined = (keyed.join(copies, (keyed.id == copies.place) & (keyed.digest == copies.copy_digest), "left_anti")
               .join(left, F.col("digest") == F.col("cut_digest"), "left").where("rest is null or rest <> ''"))
     new = {"text": F.coalesce("rest", "row.text"),
            "n_chars": F.coalesce(F.length("rest").cast("long"), F.col("row.n_chars"))}

@@ -143,15 +143,15 @@ def _common_keys(texts: DataFrame, ranges: int) -> set[int]:
     return {r.key for r in counts.where(F.col("n") > max(COMMON, ranges)).select("key").collect()}
 
 
-def _single_strings(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple]:
-    """Rows of `_strings` for each string of `LENGTH` bytes in `stretches` (doc_id, start, string)."""
+def _single_strings(stretches: list[tuple[int, int, int, bytes]]) -> Iterator[tuple]:
+    """Rows of `_strings` for each string of `LENGTH` bytes in `stretches` (text_no, doc_id, start, string)."""
     lowest: dict[bytes, int] = {}
-    for doc_id, _, stretch in stretches:
+    for _, doc_id, _, stretch in stretches:
         for i in range(len(stretch) - LENGTH + 1):
             string = stretch[i:i + LENGTH]
             if lowest.get(string, LAST_ID) >= doc_id:
                 lowest[string] = doc_id
-    for doc_id, start, stretch in stretches:
+    for text_no, doc_id, start, stretch in stretches:
         known = 0   # strings just before this one that are known to be repeats
         for i in range(len(stretch) - LENGTH + 1):
             string = stretch[i:i + LENGTH]
@@ -159,29 +159,30 @@ def _single_strings(stretches: list[tuple[int, int, bytes]]) -> Iterator[tuple]:
                 known += 1
                 continue
             if known:
-                yield doc_id ^ start, doc_id, start + i - known, None, known + LENGTH - 1
+                yield text_no, text_no, doc_id, start + i - known, None, known + LENGTH - 1
                 known = 0
             key = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True)
-            yield key, doc_id, start + i, string, None
+            yield key, text_no, doc_id, start + i, string, None
         if known:
             end = start + len(stretch)
-            yield doc_id ^ start, doc_id, end - known - LENGTH + 1, None, known + LENGTH - 1
+            yield text_no, text_no, doc_id, end - known - LENGTH + 1, None, known + LENGTH - 1
 
 
 def _strings(texts: DataFrame, ranges: int) -> DataFrame:
-    """(key, doc_id, start, string, known): stretches of text whose strings have one shared key.
+    """(key, text_no, doc_id, start, string, known): stretches of text whose strings have one shared key.
 
     A stretch that a smaller doc_id of the batch has as well is `known` to be a repeat.
     Stretches with a common key are cut into single strings, keyed by their whole content.
     """
     common = _common_keys(texts, ranges)
-    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()),
-                        ("string", pa.binary()), ("known", pa.int64())])
+    schema = pa.schema([("key", pa.int64()), ("text_no", pa.int64()), ("doc_id", pa.int64()),
+                        ("start", pa.int64()), ("string", pa.binary()), ("known", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, lowest = [], {}
-            for doc_id, text, shared in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "keys"))):
+            columns = (batch.column(c).to_pylist() for c in ("text_no", "doc_id", "text", "keys"))
+            for text_no, doc_id, text, shared in zip(*columns):
                 keys = string_keys(np.frombuffer(text, np.uint8))
                 starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
                 ends = np.append(starts[1:], len(keys)) + LENGTH - 1
@@ -190,19 +191,19 @@ def _strings(texts: DataFrame, ranges: int) -> DataFrame:
                 for start, end, key in zip(starts[hit].tolist(), ends[hit].tolist(),
                                            short[hit].view(np.int64).tolist()):
                     string = text[start:end]
-                    found.append((key, doc_id, start, string))
+                    found.append((key, text_no, doc_id, start, string))
                     if lowest.get(string, LAST_ID) >= doc_id:
                         lowest[string] = doc_id
             # What is known needs no comparison, so any key will do that spreads it.
-            rows = [(k, d, s, x, None) if d == lowest[x] else (d ^ s, d, s, None, len(x))
-                    for k, d, s, x in found if d != lowest[x] or k not in common]
-            rows += _single_strings([(d, s, x) for k, d, s, x in found if d == lowest[x] and k in common])
+            rows = [(k, t, d, s, x, None) if d == lowest[x] else (t, t, d, s, None, len(x))
+                    for k, t, d, s, x in found if d != lowest[x] or k not in common]
+            rows += _single_strings([(t, d, s, x) for k, t, d, s, x in found if d == lowest[x] and k in common])
             for start in range(0, len(rows), 50_000):
                 columns = zip(schema.names, zip(*rows[start:start + 50_000]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, schema.field(n).type) for n, c in columns],
                                                  schema=schema)
 
-    return texts.mapInArrow(read, "key long, doc_id long, start long, string binary, known long")
+    return texts.mapInArrow(read, "key long, text_no long, doc_id long, start long, string binary, known long")
 
 
 def repeated_strings(ids: np.ndarray, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -223,18 +224,18 @@ def repeated_strings(ids: np.ndarray, strings: list[bytes]) -> tuple[np.ndarray,
 
 
 def _spans(strings: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of repeated stretches; they may overlap."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+    """(text_no, start, end) of repeated stretches; they may overlap."""
+    schema = pa.schema([("text_no", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
-    def spans(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    def spans(texts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
         """Strings that start side by side make up one span."""
-        order = np.lexsort((places, ids))
-        ids, places = ids[order], places[order]
-        new = (np.diff(ids, prepend=0) != 0) | (np.diff(places, prepend=0) > LENGTH)
+        order = np.lexsort((places, texts))
+        texts, places = texts[order], places[order]
+        new = (np.diff(texts, prepend=0) != 0) | (np.diff(places, prepend=0) > LENGTH)
         new[:1] = True
         last = np.append(new[1:], True)[:len(new)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[new]), pa.array(places[new]), pa.array(places[last] + LENGTH)], schema=schema)
+            [pa.array(texts[new]), pa.array(places[new]), pa.array(places[last] + LENGTH)], schema=schema)
 
     def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
         keys = table.column("key").to_numpy()
@@ -246,7 +247,7 @@ def _spans(strings: DataFrame) -> DataFrame:
             part = table.slice(at, end - at)
             ids, starts = part.column("doc_id").to_numpy(), part.column("start").to_numpy()
             owner, offset = repeated_strings(ids, part.column("string").to_pylist())
-            yield spans(ids[owner], starts[owner] + offset)
+            yield spans(part.column("text_no").to_numpy()[owner], starts[owner] + offset)
             at = end
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +255,7 @@ def _spans(strings: DataFrame) -> DataFrame:
         for batch in batches:
             known = batch.filter(pc.is_null(batch.column("string")))
             ends = pc.add(known.column("start"), known.column("known"))
-            yield pa.RecordBatch.from_arrays([known.column("doc_id"), known.column("start"), ends],
+            yield pa.RecordBatch.from_arrays([known.column("text_no"), known.column("start"), ends],
                                              schema=schema)
             new = batch.filter(pc.is_valid(batch.column("string")))
             if not len(new):
@@ -271,7 +272,7 @@ def _spans(strings: DataFrame) -> DataFrame:
             yield from compared(pa.Table.from_batches(waiting))
 
     return (strings.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(find, "doc_id long, start long, end long"))
+            .mapInArrow(find, "text_no long, start long, end long"))
 
 
 def _cut(texts: DataFrame) -> DataFrame:
@@ -322,10 +323,12 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     asked = (first.where(F.col("n_bytes") >= LENGTH).withColumn("text_id", text_id)
              .join(shared, "text_id").select(F.col("first_id").alias("place"), "digest", "keys"))
     texts = stored(rows.select("place", "text").join(asked, "place").where(digest == F.col("digest"))
-                   .select("digest", F.col("place").alias("doc_id"), "text", "keys"), "texts")
-    spans = (_spans(_strings(texts, ranges)).groupBy("doc_id")
+                   .select(F.monotonically_increasing_id().alias("text_no"), "digest",
+                           F.col("place").alias("doc_id"), "text", "keys"), "texts")
+    # Different texts may have one doc_id, so spans belong to the number of a text.
+    spans = (_spans(_strings(texts, ranges)).groupBy("text_no")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    left = _cut(texts.select("digest", "doc_id", "text").join(spans, "doc_id")).dropDuplicates(["digest"])
+    left = _cut(texts.select("digest", "text_no", "text").join(spans, "text_no")).dropDuplicates(["digest"])
     return whole.join(first.select("digest", "first_id"), "digest"), left
 
 

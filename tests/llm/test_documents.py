@@ -246,6 +246,20 @@ def test_licences_match_in_any_layout(spark, empty):
     assert licences.licence_matches(empty, known).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    rng = random.Random(7)
+    say = lambda k: " ".join(rng.choice(WORDS) for _ in range(k))
+    frame = lambda rows: spark.createDataFrame([(i, t, "en", "s", len(t), "x", None) for i, t in rows], SCHEMA)
+    shared, first, second, other, without_id = say(30), say(30), say(60), say(60), say(60)
+    rows = [(1, shared), (7, f"{first}|{shared}"), (7, second), (7, other), (None, f"{first}|"), (None, without_id),
+            (9, other)]
+    got = {(r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, frame(rows), "").collect()}
+    assert {(1, shared), (7, f"{first}|"), (7, second), (7, other), (None, without_id)} == got
+    near = [(3, second), (7, f"{second} edited"), (7, other), (8, first), (8, shared), (8, shared)]
+    got = sorted((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, frame(near), "").collect())
+    assert got == sorted([(3, second), (7, other), (8, first), (8, shared)])
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, docs, rows, empty, tmp_path):
     labels = spark.createDataFrame([(1, 1, 0), (None, None, None)], "doc_id long, quality int, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
