@@ -28,6 +28,9 @@ SEED_WORDS = ("idiot", "idiotic", "moron", "stupid", "scum", "loser", "pathetic"
               "disgusting", "imbecile", "dumb")
 REPORTING = {"said", "says", "called", "calling", "quote", "quoted", "wrote", "word", "term", "slur"}
 ADDRESSING = {"you", "your", "you're", "u", "ur"}
+# Words one edit away from a seed word that no clean document needs to show.
+ORDINARY = frozenset("idiom boron moro lose loses closer loner laser lover lower poser "
+                     "sum scam scud cum dump numb dub dum".split())
 QUOTES = "\"'“”‘’«»„`"
 MARKS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + QUOTES
 WINDOW = 4              # words on each side that make up a match's context
@@ -36,7 +39,6 @@ LEAST_TEXTS = 4         # toxic documents that a learned term must occur in
 PURITY = 0.8            # share of a term's documents that must be toxic
 SURPRISE = 14           # a term passes by chance once in about e^14 trials
 VARIETY = 0.2           # least contexts per toxic document; passages copied around have few
-FUZZY_FROM = 6          # shorter terms match exactly: one edit turns them into other words
 MAX_LABELLED = 50_000   # labelled texts that the weights are fitted on, chosen by a hash
 # Weights (bias, plain matches, quoted matches) before any label is seen.
 PRIOR = np.array([-2.5, 5.0, 1.0])
@@ -82,9 +84,13 @@ class Automaton:
 
 @dataclass
 class Lexicon:
-    """Whole words and stems in a trie, with the beginnings and ends that a match must have."""
+    """Whole words and stems in a trie, with the beginnings and ends that a match must have.
+
+    `ordinary` words are one edit away from a term, but words of their own.
+    """
     words: set[str]
     stems: set[str]
+    ordinary: set[str] | frozenset[str] = ORDINARY
     trie: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -92,28 +98,28 @@ class Lexicon:
             node = self.trie
             for char in term:
                 node = node.setdefault(char, {})
-            node[""] = len(term)
-        fuzzy = [w for w in self.words if len(w) >= FUZZY_FROM]
-        # One edit leaves the first or the last three characters of a term as they are.
-        self.starts, self.ends = {w[:3] for w in fuzzy}, {w[-3:] for w in fuzzy}
+            node[""] = {}
+        # One edit leaves the first or the last half of a term as it is.
+        self.starts = {(len(w), w[:len(w) // 2]) for w in self.words}
+        self.ends = {(len(w), w[len(w) - len(w) // 2:]) for w in self.words}
         self.stem_lengths = sorted({len(s) for s in self.stems})
-        self.lengths = {len(w) + d for w in fuzzy for d in (-1, 0, 1)}
 
     def match(self, word: str) -> float:
         """1 for a term or a word with a listed stem, 0.8 for a misspelled term, else 0."""
         if word in self.words or any(word[:n] in self.stems for n in self.stem_lengths):
             return 1.0
-        if (len(word) in self.lengths and (word[:3] in self.starts or word[-3:] in self.ends)
-                and self._misspelled(word)):
-            return 0.8
-        return 0.0
+        return 0.8 if word not in self.ordinary and self.misspelled(word) else 0.0
 
-    def _misspelled(self, word: str) -> bool:
+    def misspelled(self, word: str) -> bool:
+        """Whether a term is at most one edit away."""
+        if not any((n, word[:n // 2]) in self.starts or (n, word[len(word) - n // 2:]) in self.ends
+                   for n in range(max(1, len(word) - 1), len(word) + 2)):
+            return False
         automaton = Automaton(word, 1)
         branches = [(self.trie, automaton.start())]
         while branches:
             node, state = branches.pop()
-            if node.get("", 0) >= FUZZY_FROM and automaton.distance(state) is not None:
+            if "" in node and automaton.distance(state) is not None:
                 return True
             for char, below in node.items():
                 if char and (after := automaton.step(state, char)):
@@ -171,6 +177,20 @@ def contexts(docs: DataFrame) -> DataFrame:
     return with_stems(pairs).groupBy("term").agg(F.count_distinct("before").alias("contexts"))
 
 
+def with_ordinary(lexicon: Lexicon, counts: DataFrame) -> Lexicon:
+    """The lexicon with those words near its terms that `counts` (word, toxic, clean) show in clean texts.
+
+    As for terms, a word that toxic texts have nearly alone still counts as toxic.
+    """
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([lexicon.misspelled(w) for w in batch.column("word").to_pylist()], pa.bool_()))
+
+    found = (counts.where((F.col("clean") > 0) & (F.col("toxic") < PURITY * (F.col("toxic") + F.col("clean"))))
+             .select("word").mapInArrow(near, "word string").collect())
+    return Lexicon(lexicon.words, lexicon.stems, ORDINARY | {r.word for r in found})
+
+
 def learn_lexicon(docs: DataFrame) -> Lexicon:
     """Terms that mark the toxic rows of `docs` (text, toxic) beyond chance.
 
@@ -179,9 +199,9 @@ def learn_lexicon(docs: DataFrame) -> Lexicon:
     that occurs nearly as often, the longer one is kept.
     """
     kinds = {r.toxic: r["count"] for r in docs.groupBy("toxic").count().collect()}
-    if not (kinds.get(1) and kinds.get(0)):
-        return Lexicon(set(SEED_WORDS), set())
     counts = stored(word_counts(docs), "words")
+    if not (kinds.get(1) and kinds.get(0)):
+        return with_ordinary(Lexicon(set(SEED_WORDS), set()), counts)
     terms = with_stems(counts).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     needed = max(LEAST_TEXTS, float(SURPRISE / np.log((kinds[0] + kinds[1]) / kinds[1])))
     found = (terms.where((F.col("toxic") >= needed) & (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("clean"))))
@@ -197,7 +217,7 @@ def learn_lexicon(docs: DataFrame) -> Lexicon:
     kept = {t[:-1] for t, n in best.items() if t[-1] == "-" and longest[t[:-1]] < 0.9 * n}
     kept = {s for s in kept if not any(s[:k] in kept for k in range(1, len(s)))}
     words = {t for t in best if t[-1] != "-" and not any(t[:k] in kept for k in range(1, len(t)))}
-    return Lexicon(set(SEED_WORDS) | words, kept)
+    return with_ordinary(Lexicon(set(SEED_WORDS) | words, kept), counts)
 
 
 def match_features(text: str | None, lexicon: Lexicon, known: dict[str, float]) -> tuple[float, float]:

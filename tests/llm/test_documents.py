@@ -199,6 +199,13 @@ def test_misspelled_terms_match_by_edit_distance():
     assert lexicon.match("zorkish") == 1 and lexicon.match("azork") == 0
 
 
+def test_short_terms_match_misspelled_but_not_as_words_of_clean_texts(spark):
+    # Texts made up for the test.
+    texts = [("the oron clan", 0)] * 3 + [("you moron", 1)] * 3
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(texts, "text string, toxic int"))
+    assert [lexicon.match(w) for w in ("moron", "m0ron", "idi0t", "scumm", "oron", "lower")] == [1, .8, .8, .8, 0, 0]
+
+
 def test_quotation_counts_less_than_abuse(spark, empty):
     model = toxicity.ToxicityModel(toxicity.Lexicon(set(toxicity.SEED_WORDS), set()), toxicity.PRIOR)
     # Sentences made up for the test.
