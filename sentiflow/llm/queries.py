@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import (decontamination, fingerprints, licences, mixing, page_text, quality,
-                           repeats, shingle_join, toxicity)
+from sentiflow.llm import (decontamination, fingerprints, lexical_search, licences, mixing, page_text,
+                           quality, repeats, shingle_join, toxicity, url_templates)
 from sentiflow.sources.tables import read_table
 
 
@@ -71,3 +71,19 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (toxicity.toxicity_scores(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score",
                     (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted")))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best documents for each benchmark item."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "benchmark"))
+
+
+# Rules of the page filter: host and start of the path.
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its url."""
+    return url_templates.judged_urls(read_table(spark, data_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS)
