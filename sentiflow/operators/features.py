@@ -10,16 +10,18 @@ embedding -> concatenation, word part first.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (MinMaxScaler, NGram, RegexTokenizer, StopWordsRemover,
+from pyspark.ml.feature import (MinMaxScaler, MinMaxScalerModel, NGram, RegexTokenizer, StopWordsRemover,
                                 VectorAssembler, Word2Vec)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
+from ..session import list_names
 from .partitioning import spread
 
 TEXT = "sentences"
@@ -98,28 +100,7 @@ def with_text(df: DataFrame, text_col: str = TEXT) -> DataFrame:
 # a distributed join of tokens with the vector table instead.
 BROADCAST_VOCABULARY_LIMIT = 2_000_000
 
-_VOCABULARY_SIZES: dict[str, int] = {}
-
-
-def vocabulary_size(w2v_model) -> int:
-    """Number of terms of a fitted Word2Vec model (counted once per model)."""
-    if w2v_model.uid not in _VOCABULARY_SIZES:
-        _VOCABULARY_SIZES[w2v_model.uid] = w2v_model.getVectors().count()
-    return _VOCABULARY_SIZES[w2v_model.uid]
-
-
-def featurize(model: PipelineModel, df: DataFrame, keep: list[str],
-              broadcast_limit: int = BROADCAST_VOCABULARY_LIMIT) -> DataFrame:
-    """Apply the fitted feature model: keep..., vectors.
-
-    While both vocabularies are at most `broadcast_limit` terms, MLlib's
-    transform runs (it broadcasts the vectors); larger vocabularies take the
-    distributed path, which gives the same features.
-    """
-    words, grams = embedding_stages(model)
-    if max(vocabulary_size(words), vocabulary_size(grams)) <= broadcast_limit:
-        return model.transform(with_text(df)).select(*keep, FEATURES)
-    return featurize_by_join(model, df, keep)
+WORDS, BIGRAMS = "word", "bigram"   # kinds of terms
 
 
 def _mean_vector(found: str, size: int, terms: str) -> Column:
@@ -131,40 +112,94 @@ def _mean_vector(found: str, size: int, terms: str) -> Column:
     return array_to_vector(F.transform(total, lambda x: x * share))
 
 
-def featurize_by_join(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
-    """The feature model applied without broadcasting the embeddings.
+def message_terms(df: DataFrame) -> DataFrame:
+    """`df` with the terms of each message that embeddings are learned of: filtered, ngrams."""
+    tokenizer, remover, ngrams = feature_pipeline().getStages()[:3]
+    return ngrams.transform(remover.transform(tokenizer.transform(with_text(df))))
+
+
+@dataclass
+class VectorTable:
+    """The feature model with its embeddings as a table: kind, term, v.
+
+    It takes the place of the fitted pipeline where a vocabulary is too large for one machine:
+    messages' terms are joined with the table instead of looked up in every task.
+    """
 
-    Each message's tokens and bigrams are exploded with a message key and
-    joined with the learned vectors (a shuffle join, which AQE splits when a
-    term is very frequent).  Vectors are added in the order of the text, as
-    MLlib's transform does, so both ways give equal numbers.  The tokenised rows are
-    checkpointed so both uses see the same message keys.
+    vectors: DataFrame
+    word_scale: MinMaxScalerModel
+    gram_scale: MinMaxScalerModel
+
+    @classmethod
+    def of(cls, model: PipelineModel) -> VectorTable:
+        """A fitted pipeline in this form."""
+        tables = [m.getVectors().select(F.lit(kind).alias("kind"), F.col("word").alias("term"),
+                                        vector_to_array("vector").alias("v"))
+                  for kind, m in zip((WORDS, BIGRAMS), embedding_stages(model))]
+        return cls(tables[0].union(tables[1]), *model.stages[5:7])
+
+    @classmethod
+    def load(cls, path: str) -> VectorTable:
+        """What `save` wrote, or a stored pipeline, whose vectors stay in its files."""
+        spark = SparkSession.active()
+        stages = sorted(list_names(spark, f"{path}/stages"), key=lambda name: int(name.split("_")[0]))
+        if not stages:
+            return cls(spark.read.parquet(f"{path}/vectors"), *[MinMaxScalerModel.load(f"{path}/{name}")
+                                                                for name in ("word_scale", "gram_scale")])
+        tables = [spark.read.parquet(f"{path}/stages/{stage}/data").select(
+            F.lit(kind).alias("kind"), F.col("word").alias("term"), F.col("vector").cast("array<double>").alias("v"))
+            for kind, stage in zip((WORDS, BIGRAMS), stages[3:5])]
+        return cls(tables[0].union(tables[1]), *[MinMaxScalerModel.load(f"{path}/stages/{s}") for s in stages[5:7]])
+
+    def save(self, path: str) -> None:
+        self.vectors.write.parquet(f"{path}/vectors")
+        self.word_scale.save(f"{path}/word_scale")
+        self.gram_scale.save(f"{path}/gram_scale")
+
+    def features(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """keep..., vectors: the same features as the pipeline gives."""
+        sizes = [len(s.originalMin) for s in (self.word_scale, self.gram_scale)]
+        scaled = self.gram_scale.transform(self.word_scale.transform(mean_vectors(df, self.vectors, keep, *sizes)))
+        return feature_pipeline().getStages()[-1].transform(scaled).select(*keep, FEATURES)
+
+
+def mean_vectors(df: DataFrame, vectors: DataFrame, keep: list[str], word_size: int = 3,
+                 bigram_size: int = 6) -> DataFrame:
+    """keep..., vfiltered, vngrams: the means of the vectors of each message's words and bigrams.
+
+    Each message's terms are exploded with a message key and joined with the vectors (a
+    shuffle join, which AQE splits when a term is very frequent).  Vectors are added in the
+    order of the text, as MLlib's transform does, so both ways give equal numbers.  The
+    tokenised rows are checkpointed so both uses see the same message keys.
     """
-    (tokenizer, remover, ngrams, words_model, grams_model,
-     word_scale, gram_scale, assembler) = model.stages
-    prepared = ngrams.transform(remover.transform(tokenizer.transform(with_text(df))))
-    base = (prepared.select(*keep, "filtered", "ngrams")
-            .withColumn("_msg", F.monotonically_increasing_id())
-            .checkpoint(eager=True))
-    table = (words_model.getVectors().select(F.lit("w").alias("kind"), F.col("word").alias("term"),
-                                             vector_to_array("vector").alias("v"))
-             .unionByName(grams_model.getVectors().select(
-                 F.lit("g").alias("kind"), F.col("word").alias("term"),
-                 vector_to_array("vector").alias("v"))))
+    base = (message_terms(df).select(*keep, "filtered", "ngrams")
+            .withColumn("_msg", F.monotonically_increasing_id()).checkpoint(eager=True))
 
     def items(kind: str, terms: str) -> DataFrame:
         return base.select("_msg", F.lit(kind).alias("kind"), F.posexplode(terms).alias("at", "term"))
 
-    matched = items("w", "filtered").union(items("g", "ngrams")).join(table, ["kind", "term"])
+    matched = items(WORDS, "filtered").union(items(BIGRAMS, "ngrams")).join(vectors, ["kind", "term"])
     found = matched.groupBy("_msg").agg(*[
         F.collect_list(F.when(F.col("kind") == kind, F.struct("at", "v"))).alias(f"_{kind}")
-        for kind in ("w", "g")])
-    vectors = base.join(found, "_msg", "left").select(
-        *keep,
-        _mean_vector("_w", words_model.getVectorSize(), "filtered").alias(words_model.getOutputCol()),
-        _mean_vector("_g", grams_model.getVectorSize(), "ngrams").alias(grams_model.getOutputCol()))
-    scaled = gram_scale.transform(word_scale.transform(vectors))
-    return assembler.transform(scaled).select(*keep, FEATURES)
+        for kind in (WORDS, BIGRAMS)])
+    return base.join(found, "_msg", "left").select(
+        *keep, _mean_vector(f"_{WORDS}", word_size, "filtered").alias("vfiltered"),
+        _mean_vector(f"_{BIGRAMS}", bigram_size, "ngrams").alias("vngrams"))
+
+
+def featurize(model: PipelineModel | VectorTable, df: DataFrame, keep: list[str],
+              broadcast_limit: int = BROADCAST_VOCABULARY_LIMIT) -> DataFrame:
+    """Apply the fitted feature model: keep..., vectors.
+
+    While both vocabularies are at most `broadcast_limit` terms, MLlib's
+    transform runs (it broadcasts the vectors); larger vocabularies take the
+    distributed path, which gives the same features.
+    """
+    if isinstance(model, VectorTable):
+        return model.features(df, keep)
+    if max(vocabulary_sizes(model)) <= broadcast_limit:
+        return model.transform(with_text(df)).select(*keep, FEATURES)
+    return VectorTable.of(model).features(df, keep)
 
 
 def embedding_stages(model: PipelineModel):
@@ -173,10 +208,22 @@ def embedding_stages(model: PipelineModel):
     return w2v[0], w2v[1]
 
 
-def vectors_table(w2v_model, key: str) -> DataFrame:
-    """Learned vectors as a table: key, vector (array<double>)."""
-    return w2v_model.getVectors().select(F.col("word").alias(key),
-                                         vector_to_array("vector").alias("vector"))
+def term_vectors(model: PipelineModel | VectorTable, kind: str) -> DataFrame:
+    """Learned vectors of all words or bigrams: `kind`, vector (array<double>)."""
+    table = model if isinstance(model, VectorTable) else VectorTable.of(model)
+    return table.vectors.where(F.col("kind") == kind).select(F.col("term").alias(kind), F.col("v").alias("vector"))
+
+
+_VOCABULARY_SIZES: dict[str, tuple[int, int]] = {}
+
+
+def vocabulary_sizes(model: PipelineModel | VectorTable) -> tuple[int, int]:
+    """Number of words and bigrams with a vector (counted once per fitted pipeline)."""
+    if isinstance(model, VectorTable):
+        return tuple(model.vectors.where(F.col("kind") == kind).count() for kind in (WORDS, BIGRAMS))
+    if model.uid not in _VOCABULARY_SIZES:
+        _VOCABULARY_SIZES[model.uid] = tuple(m.getVectors().count() for m in embedding_stages(model))
+    return _VOCABULARY_SIZES[model.uid]
 
 
 def as_array(col: str | Column) -> Column:

@@ -49,3 +49,18 @@ def label_distribution(train: DataFrame) -> DataFrame:
 def label_set(train: DataFrame) -> DataFrame:
     """Distinct labels, ascending."""
     return train.select(LABEL).distinct().orderBy(LABEL)
+
+
+def label_votes(train: DataFrame) -> DataFrame:
+    """sentences, label, votes, item_id (the smallest): rows equal in all columns vote once."""
+    return (train.select("item_id", LABEL, TEXT).distinct().groupBy(TEXT, LABEL)
+            .agg(F.count(F.lit(1)).alias("votes"), F.min("item_id").alias("item_id")))
+
+
+def elected_labels(votes: DataFrame) -> DataFrame:
+    """Per text its most frequent label: sentences, label (null when several tie), item_id, votes, outvoted."""
+    # The most frequent label is the only one when it wins whichever way ties are broken.
+    best = votes.groupBy(TEXT).agg(F.max(F.struct("votes", LABEL, "item_id")).alias("high"),
+                                   F.max(F.struct("votes", -F.col(LABEL))).alias("low"), F.sum("votes").alias("all"))
+    return best.select(TEXT, F.when(F.col("high.label") == -F.col("low.col2"), F.col("high.label")).alias(LABEL),
+                       "high.item_id", "high.votes", (F.col("all") - F.col("high.votes")).alias("outvoted"))

@@ -1,7 +1,8 @@
 """Classifiers on the nine message features: factories, fit-or-load and scoring.
 
-Models are written with MLlib's writers and reused whenever their folder
-holds one; a refit replaces them.  Scoring applies every model in one pass
+Models are written with MLlib's writers, each time as a new version that is published once
+it is complete.  They are reused whenever their folder has a published version; a refit
+publishes a new one.  Scoring applies every model in one pass
 over the features (each model writes its own prediction column) and turns the
 columns into rows, so several models never mean several scans.
 """
@@ -9,6 +10,7 @@ columns into rows, so several models never mean several scans.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (LinearSVC, LinearSVCModel, LogisticRegression,
@@ -16,11 +18,13 @@ from pyspark.ml.classification import (LinearSVC, LinearSVCModel, LogisticRegres
                                        MultilayerPerceptronClassifier, NaiveBayes, NaiveBayesModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import MinMaxScalerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
-from .features import FEATURES, clip_negative
+from ..session import list_names
+from ..sources import versions
+from .features import FEATURES, VectorTable, clip_negative
 
 LABEL = "label"
 PREDICTION = "prediction"
@@ -33,6 +37,7 @@ LOADERS = {
     "LinearSVCModel": LinearSVCModel,
     "NaiveBayesModel": NaiveBayesModel,
     "MinMaxScalerModel": MinMaxScalerModel,
+    "VectorTable": VectorTable,
 }
 
 
@@ -66,28 +71,34 @@ def naive_bayes(features_col: str = FEATURES) -> NaiveBayes:
 
 
 def save_model(model, path: str) -> None:
-    """Write a fitted model to `path`, replacing what is there."""
-    model.write().overwrite().save(path)
+    """Write a fitted model to `path`, in place of the one that is in use there."""
+    version = versions.new_version(path)
+    model.save(version)
+    versions.publish(SparkSession.active(), version)
 
 
 def load_model(path: str, kind: str):
-    return LOADERS[kind].load(path)
+    """The model that was saved last in `path`."""
+    return LOADERS[kind].load(versions.current(SparkSession.active(), path))
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds a saved model."""
-    return path_exists(spark, f"{path}/metadata")
+    """Whether `path` holds a model that was saved in full."""
+    return versions.current(spark, path) is not None
 
 
-def fit_or_load(spark: SparkSession, estimator: Estimator, df: DataFrame, path: str, kind: str,
-                refit: bool = False, fit=None):
-    """Load the model stored at `path`; fit it on `df` and store it when absent or on refit.
+def is_pipeline(path: str) -> bool:
+    """Whether the model saved last in `path` is an MLlib pipeline."""
+    spark = SparkSession.active()
+    return "stages" in list_names(spark, versions.current(spark, path))
+
 
-    `fit`, when given, replaces `estimator.fit` (for estimators fitted in stages).
-    """
+def fit_or_load(spark: SparkSession, estimator: Estimator, df: DataFrame, path: str, kind: str,
+                refit: bool = False):
+    """Load the model stored at `path`; fit it on `df` and store it when absent or on refit."""
     if not refit and is_stored(spark, path):
         return load_model(path, kind)
-    model = fit(estimator, df) if fit is not None else estimator.fit(df)
+    model = estimator.fit(df)
     save_model(model, path)
     return model
 
@@ -114,3 +125,15 @@ def score(models: Mapping[str, Model], features: DataFrame, keep: list[str]) ->
     pairs = F.array(*[F.struct(F.lit(n).alias("model"), F.col(c).alias(PREDICTION)) for n, c in cols])
     return (out.select(*keep, F.explode(pairs).alias("_s"))
             .select(F.col("_s.model").alias("model"), *keep, F.col("_s." + PREDICTION).alias(PREDICTION)))
+
+
+def probabilities(models: Mapping[str, Model], features: DataFrame, keep: list[str], label: int = 1) -> DataFrame:
+    """One row per input row and model: model, keep..., probability that the row has `label`."""
+    def scored(name: str, model: Model) -> DataFrame:
+        m = model.copy()
+        m.setRawPredictionCol("")
+        found = F.get(vector_to_array(m.getProbabilityCol()), F.lit(label))  # none for a label never trained on
+        return m.transform(features).select(F.lit(name).alias("model"), *keep,
+                                            F.coalesce(found, F.lit(0.0)).alias("probability"))
+
+    return reduce(DataFrame.union, [scored(*item) for item in models.items()])

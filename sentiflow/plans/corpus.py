@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import labels as L
-from ..session import new_run_dir
+from ..session import new_run_dir, stored
 from ..sources.tables import TRAIN_MESSAGES, read_table
 from .sqltext import decimal_sql
 
@@ -43,6 +43,26 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.label_distribution(training_set(spark, data_dir))
 
 
+def clean_training_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The corpus with each text once, under its most frequent label, stored as input for training.
+
+    Returns item_id, label, sentences, votes and outvoted.  Texts whose most frequent labels
+    tie are set aside with all their labels; see `contradictory_texts`.
+    """
+    out_dir = out_dir or new_run_dir(spark, "clean-corpus")
+    votes = stored(L.label_votes(training_set(spark, data_dir)), "label-votes")
+    elected = stored(L.elected_labels(votes), "elected-labels")
+    votes.join(elected.where("label is null"), "sentences", "left_semi").write.parquet(f"{out_dir}/contradictory")
+    (elected.where("label is not null").select("item_id", "label", "sentences", "votes", "outvoted")
+     .write.parquet(f"{out_dir}/corpus"))
+    return spark.read.parquet(f"{out_dir}/corpus")
+
+
+def contradictory_texts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What `clean_training_corpus` set aside in `out_dir`: sentences, label, votes, item_id."""
+    return spark.read.parquet(f"{out_dir}/contradictory")
+
+
 TRAINING_SET_SQL = f"""
 SELECT item_id, {decimal_sql('sentiment')} AS label, coalesce(sentiment_text, '') AS sentences
 FROM train_messages WHERE {decimal_sql('sentiment')} IS NOT NULL
@@ -81,3 +101,13 @@ SELECT item_id, count(*)::BIGINT AS rows, count(DISTINCT label)::INTEGER AS labe
        100.0 * avg(CASE WHEN label = 1.0 THEN 1.0 ELSE 0.0 END) AS positive_share
 FROM ({TRAINING_SET_SQL}) GROUP BY item_id HAVING count(DISTINCT label) > 1
 """
+
+CLEAN_TRAINING_CORPUS_SQL = f"""
+WITH votes AS (SELECT sentences, label, count(*) AS votes, min(item_id) AS item_id
+               FROM (SELECT DISTINCT * FROM ({TRAINING_SET_SQL})) GROUP BY sentences, label),
+     ranked AS (SELECT *, rank() OVER (PARTITION BY sentences ORDER BY votes DESC) AS place,
+                       sum(votes) OVER (PARTITION BY sentences) - votes AS outvoted FROM votes)
+SELECT min(item_id) AS item_id, min(label) AS label, sentences, min(votes)::BIGINT AS votes,
+       min(outvoted)::BIGINT AS outvoted
+FROM ranked WHERE place = 1 GROUP BY sentences HAVING count(*) = 1
+"""

@@ -18,12 +18,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import cooccurrence as CO
 from ..operators import features as FE
 from ..operators import labels as L
 from ..operators import metrics as M
 from ..operators import models as MO
 from ..operators.partitioning import spread
-from ..session import new_run_dir, qualified_path, shared_dir
+from ..session import new_run_dir, qualified_path, shared_dir, stored
 from ..operators import uploads as U
 from ..functions.parse import decimal_or_null
 from ..functions.text import tokens
@@ -36,23 +37,30 @@ OPT_IN_MODELS = ("LinearSVCModel", "NaiveBayesModel")
 
 @dataclass
 class Trained:
-    features_model: PipelineModel
+    features_model: PipelineModel | FE.VectorTable
     classifiers: dict = field(default_factory=dict)
+    loaded: tuple = ()     # names of the classifiers that were stored before
 
 
 # Changes whenever the features or classifier settings change, so that models
 # stored by an earlier version are never loaded next to newer ones.
-MODEL_FORMAT = "features=w2v3+w2v6,minmax,ordered;rf200,lr,mlp18-36-6"
+MODEL_FORMAT = "features=w2v3+w2v6,minmax,ordered;rf200,lr,mlp18-36-6,ordered"
+
+# How embeddings are learned: by MLlib's Word2Vec, or from co-occurrence counts, for
+# vocabularies that no single machine can hold.
+WORD2VEC, COOCCURRENCE = "word2vec", "cooccurrence"
 
 
 def models_dir(spark: SparkSession, data_dir: str, seed: int = SEED, min_count: int = 0,
-               embedding_partitions: int = FE.EMBEDDING_PARTITIONS) -> str:
+               embedding_partitions: int = FE.EMBEDDING_PARTITIONS, embeddings: str = WORD2VEC) -> str:
     """Where the models of a data folder are stored, below the shared folder."""
     ident = f"{qualified_path(spark, data_dir)}|seed={seed}|{MODEL_FORMAT}"
     if min_count:
         ident += f"|min_count={min_count}"
     if embedding_partitions != 1:
         ident += f"|embedding_partitions={embedding_partitions}"
+    if embeddings != WORD2VEC:
+        ident += f"|embeddings={embeddings}"
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/models-{key}"
 
@@ -76,41 +84,76 @@ def _estimator(name: str, n_features: int, n_classes: int, seed: int):
     raise ValueError(f"unknown model {name}")
 
 
+def _load_features(path: str) -> PipelineModel | FE.VectorTable:
+    """The stored feature model; its vectors stay in their files when there are too many to broadcast."""
+    table = MO.load_model(path, "VectorTable")
+    if max(FE.vocabulary_sizes(table)) > FE.BROADCAST_VOCABULARY_LIMIT or not MO.is_pipeline(path):
+        return table
+    return MO.load_model(path, "PipelineModel")
+
+
+def _fit_features(rows: DataFrame, path: str, seed: int, min_count: int, partitions: int,
+                  embeddings: str) -> PipelineModel | FE.VectorTable:
+    pipeline = FE.feature_pipeline(seed, min_count=min_count, num_partitions=partitions)
+    if embeddings == COOCCURRENCE:
+        MO.save_model(CO.fit_vector_table(pipeline.getStages()[5:7], rows), path)
+    else:
+        MO.save_model(FE.fit_feature_model(pipeline, FE.with_text(rows)), path)
+    return _load_features(path)
+
+
+# Rows for one task that fits a classifier.  The number of tasks follows from the data alone:
+# where rows lie decides which of them a tree of the forest sees.
+ROWS_PER_TASK = 50_000
+LEAST_TASKS = 8
+
+
+def _dealt_out(features: DataFrame, rows: int) -> DataFrame:
+    """Feature rows (label, vectors, deal) spread and ordered by their content alone."""
+    tasks = max(LEAST_TASKS, -(-rows // ROWS_PER_TASK))
+    return (features.repartition(tasks, "deal")
+            .sortWithinPartitions("deal", "label", FE.as_array(FE.FEATURES)).drop("deal"))
+
+
 def train(spark: SparkSession, train: DataFrame, store: str, models=MAIN_MODELS,
           refit: bool = False, seed: int = SEED, min_count: int = 0,
-          embedding_partitions: int = FE.EMBEDDING_PARTITIONS) -> Trained:
+          embedding_partitions: int = FE.EMBEDDING_PARTITIONS, embeddings: str = WORD2VEC) -> Trained:
     """Fit (or load) the feature model once, then each named classifier on the shared features.
 
     Words and bigrams that occur fewer than `min_count` times get no vector; raise it for large
     corpora, whose rare terms would not fit the memory that fitting needs.  Their embeddings also
     need more than one task, `embedding_partitions`; vectors then differ a little from run to run.
-    When every model is stored, the training rows are not read.
+    With `embeddings=COOCCURRENCE` neither is needed, whatever the size of the corpus.
+    When every model is stored, the training rows are not read.  A run that was cut off is
+    finished by the next one: what was stored in full is loaded, the rest is fitted.
     """
     pipe_path = f"{store}/features"
     refit_all = refit or not MO.is_stored(spark, pipe_path)
-    if not refit_all and all(MO.is_stored(spark, f"{store}/{name}") for name in models):
-        return Trained(MO.load_model(pipe_path, "PipelineModel"),
-                       {name: MO.load_model(f"{store}/{name}", name) for name in models})
-    pipe = MO.fit_or_load(
-        spark, FE.feature_pipeline(seed, min_count=min_count, num_partitions=embedding_partitions),
-        FE.with_text(train), pipe_path, "PipelineModel", refit_all, fit=FE.fit_feature_model)
-    feats = FE.featurize(pipe, train, ["label"]).persist(StorageLevel.MEMORY_AND_DISK)
+    known = () if refit_all else tuple(name for name in models if MO.is_stored(spark, f"{store}/{name}"))
+    pipe = (_fit_features(train, pipe_path, seed, min_count, embedding_partitions, embeddings)
+            if refit_all else _load_features(pipe_path))
+    trained = Trained(pipe, {name: MO.load_model(f"{store}/{name}", name) for name in known}, known)
+    if len(known) == len(models):
+        return trained
+    # Copies of a text are told apart by the other columns, so that no task gets all of them.
+    deal = F.xxhash64(*[c for c in train.columns])
+    feats = FE.featurize(pipe, train.withColumn("deal", deal), ["label", "deal"])
+    labels, rows = feats.agg(F.collect_set("label"), F.count(F.lit(1))).first()
+    feats = _dealt_out(feats, rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        labels = tuple(sorted(r[0] for r in feats.select("label").distinct().collect()))
         n_classes = max(len(labels), int(max(labels)) + 1)
         n_features = len(feats.select(FE.FEATURES).first()[0])
-        trained = Trained(pipe)
-
-        def fit_one(name):
+        for name in models:
+            if name in known:
+                continue
             data = feats
             if name == "LinearSVCModel":
                 data = feats.where(F.col("label").isin(0.0, 1.0))
             if name == "NaiveBayesModel":
                 data = feats.withColumn(MO.CLIPPED, FE.clip_negative(FE.FEATURES))
-            return MO.fit_or_load(spark, _estimator(name, n_features, n_classes, seed), data,
-                                  f"{store}/{name}", name, refit_all)
-
-        trained.classifiers = {name: fit_one(name) for name in models}
+            trained.classifiers[name] = _estimator(name, n_features, n_classes, seed).fit(data)
+            MO.save_model(trained.classifiers[name], f"{store}/{name}")
+        trained.classifiers = {name: trained.classifiers[name] for name in models}
         return trained
     finally:
         feats.unpersist()
@@ -121,16 +164,19 @@ _LOADED: dict[tuple, Trained] = {}
 
 
 def train_for(spark: SparkSession, data_dir: str, models=MAIN_MODELS, refit: bool = False,
-              min_count: int = 0, embedding_partitions: int = FE.EMBEDDING_PARTITIONS) -> Trained:
+              min_count: int = 0, embedding_partitions: int = FE.EMBEDDING_PARTITIONS,
+              embeddings: str = WORD2VEC) -> Trained:
     """The models of a data folder: fitted once, then loaded, then kept for the session."""
-    store = models_dir(spark, data_dir, min_count=min_count, embedding_partitions=embedding_partitions)
+    store = models_dir(spark, data_dir, min_count=min_count, embedding_partitions=embedding_partitions,
+                       embeddings=embeddings)
     key = (spark.sparkContext.applicationId, store, tuple(models))
     if refit or key not in _LOADED:
         if refit:
             for k in [k for k in _LOADED if k[1] == store]:
                 del _LOADED[k]
         _LOADED[key] = train(spark, training_rows(spark, data_dir), store, models, refit,
-                             min_count=min_count, embedding_partitions=embedding_partitions)
+                             min_count=min_count, embedding_partitions=embedding_partitions,
+                             embeddings=embeddings)
     return _LOADED[key]
 
 
@@ -198,14 +244,20 @@ def message_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned 3-d vector of every distinct stop-filtered token: word, vector."""
-    words, _ = FE.embedding_stages(train_for(spark, data_dir, ()).features_model)
-    return FE.vectors_table(words, "word")
+    return FE.term_vectors(train_for(spark, data_dir, ()).features_model, FE.WORDS)
 
 
 def bigram_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned 6-d vector of every distinct bigram: bigram, vector."""
-    _, grams = FE.embedding_stages(train_for(spark, data_dir, ()).features_model)
-    return FE.vectors_table(grams, "bigram")
+    return FE.term_vectors(train_for(spark, data_dir, ()).features_model, FE.BIGRAMS)
+
+
+def cooccurrence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and bigram vectors from co-occurrence counts: kind, term, occurrences, vector.
+
+    `train(..., embeddings=COOCCURRENCE)` trains with these instead of the default ones.
+    """
+    return stored(CO.cooccurrence_vectors(training_rows(spark, data_dir)), "embeddings").withColumnRenamed("v", "vector")
 
 
 HOLDOUT_BUCKETS = 5
@@ -238,14 +290,14 @@ def compare_minimum_counts(spark: SparkSession, data_dir: str, min_counts=(0, 5)
     two in percent and null without test rows.
     """
     rows = training_rows(spark, data_dir)
-    held_out = F.crc32(F.col(FE.TEXT).cast("binary")) % 5 == 1
+    held_out = text_fold(5) == 1
     train_part, held = rows.where(~held_out), rows.where(held_out)
     counts = L.label_distribution(train_part).orderBy(F.desc("samples"), "label").collect()
     reports = []
     for min_count in min_counts:
         t = train(spark, train_part, models_dir(spark, data_dir, min_count=min_count) + "-counts",
                   min_count=min_count)
-        sizes = [FE.vocabulary_size(m) for m in FE.embedding_stages(t.features_model)]
+        sizes = FE.vocabulary_sizes(t.features_model)
         fitted = spark.createDataFrame(
             [(min_count, name, *sizes, sum(c.samples for c in counts)) for name in t.classifiers],
             "min_count int, model string, words bigint, bigrams bigint, training_rows bigint")
@@ -259,6 +311,42 @@ def compare_minimum_counts(spark: SparkSession, data_dir: str, min_counts=(0, 5)
     return reduce(DataFrame.union, reports)
 
 
+THRESHOLDS = tuple(range(0, 101, 10))
+
+
+def text_fold(folds: int):
+    """A fixed fold of each message by the checksum of its text: copies of a text share one."""
+    return F.crc32(F.col(FE.TEXT).cast("binary")) % folds
+
+
+def compare_thresholds(spark: SparkSession, data_dir: str, thresholds=THRESHOLDS) -> DataFrame:
+    """How precision and recall change with the probability that a positive prediction needs.
+
+    One fifth of the rows labelled 0 or 1 is held out.  Returns model, threshold (percent),
+    test_rows, positives, predicted, tp, precision and recall (percent) and f1; measures
+    without rows to divide by are null.
+    """
+    rows = training_rows(spark, data_dir).where(F.col("label").isin(0.0, 1.0))
+    held_out = text_fold(5) == 1
+    t = train(spark, rows.where(~held_out), models_dir(spark, data_dir) + "-thresholds")
+    scored = MO.probabilities(t.classifiers, FE.featurize(t.features_model, rows.where(held_out), ["label"]), ["label"])
+    counts = []
+    for threshold in thresholds:
+        predicted, positive = F.col("probability") >= threshold / 100, F.col("label") == 1.0
+        counts.append(F.struct(F.lit(threshold).alias("threshold"), F.count_if(predicted).alias("predicted"),
+                               F.count_if(predicted & positive).alias("tp")))
+    # One pass counts for all thresholds.
+    totals = scored.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows"),
+                                         F.count_if(F.col("label") == 1.0).alias("positives"),
+                                         F.array(*counts).alias("found"))
+    precision, recall = (100 * F.try_divide("tp", c) for c in ("predicted", "positives"))
+    return (totals.select("model", "test_rows", "positives", F.inline("found"))
+            .withColumn("precision", precision).withColumn("recall", recall)
+            .select("model", "threshold", "test_rows", "positives", "predicted", "tp", "precision", "recall",
+                    (2 * F.try_divide(F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+                     / 100).alias("f1")))
+
+
 def train_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the uploaded training files themselves and check the result.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,16 +29,32 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists on its file system (HDFS, object store or local)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system of `path` (HDFS, object store or local), and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """`path` with its file system and, when relative, the working directory."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return fs.makeQualified(hpath).toString()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in `path`; none when it doesn't exist."""
+    fs, hpath = file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, hpath = file_system(spark, path)
+    fs.create(hpath, False).close()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to the shared folder and read it back: cuts the lineage and survives lost executors."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -88,8 +88,9 @@ def test_feature_invariants(spark):
 
 def test_message_vector_is_mean_of_token_vectors(spark):
     data_dir = scale_dir("sf0.001")
-    words_model, _ = FE.embedding_stages(training.train_for(spark, data_dir, ()).features_model)
-    vecs = {r.word: np.array(r.vector) for r in FE.vectors_table(words_model, "word").collect()}
+    model = training.train_for(spark, data_dir, ()).features_model
+    words_model, _ = FE.embedding_stages(model)
+    vecs = {r.word: np.array(r.vector) for r in FE.term_vectors(model, FE.WORDS).collect()}
     # Made-up message for the test: two known words, one unknown word.
     known = sorted(vecs)[:2]
     df = spark.createDataFrame([(" ".join(known + ["zzzunknownzzz"]),)], "filtered_text string")
@@ -152,8 +153,8 @@ def test_feature_model_is_the_same_for_any_partitioning(spark):
     vectors = []
     for parts in (1, 5):
         model = FE.fit_feature_model(FE.feature_pipeline(), corpus.repartition(parts))
-        vectors.append([r for m in FE.embedding_stages(model)
-                        for r in FE.vectors_table(m, "term").orderBy("term").collect()])
+        vectors.append([r for kind in (FE.WORDS, FE.BIGRAMS)
+                        for r in FE.term_vectors(model, kind).orderBy(kind).collect()])
     assert vectors[0] == vectors[1]
 
 
