@@ -112,8 +112,3 @@ def add_counts(*counts: DataFrame) -> DataFrame:
     for c in counts[1:]:
         union = union.unionByName(c.select("word", "count"))
     return union.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
-
-
-def sort_ranked(counts: DataFrame) -> DataFrame:
-    """Order a (word, count) table by count descending, then word."""
-    return counts.orderBy(*rank_order())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import uploads as U
 from ..operators.partitioning import spread
 from ..session import new_run_dir
-from ..sources.delimited import read_delimited, write_delimited
+from ..sources.delimited import read_delimited, read_records, write_delimited
 from ..sources.tables import TRAIN_MESSAGES, UPLOAD_LINES, read_table
 
 TRAIN_SCHEMA = "item_id bigint, sentiment string, sentiment_source string, sentiment_text string"
@@ -31,13 +31,29 @@ def import_training_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     partitions are the quarantine (with the raw line and the reason).
     """
     out_dir = out_dir or new_run_dir(spark, "imported")
-    classified = _classified(spark, data_dir).where(F.col("outcome") != U.BLANK)
-    stored = classified.select(
+    _store_outcomes(_classified(spark, data_dir), out_dir)
+    return imported_corpus(spark, out_dir)
+
+
+def _store_outcomes(classified: DataFrame, out_dir: str) -> None:
+    records = classified.where(F.col("outcome") != U.BLANK).select(
         "file_id", "line_no", F.col("ItemID").alias("item_id"), "label",
         F.coalesce(F.col("SentimentText"), F.lit("")).alias("sentences"),
         F.when(F.col("outcome") != U.KEPT, F.col("line")).alias("line"), "outcome")
-    stored.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    return imported_corpus(spark, out_dir)
+    records.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+
+
+def import_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Import a folder of CSV files, each read with its own header, as one labelled corpus.
+
+    Records may span several lines.  Returns item_id, label and sentences of the records with a
+    numeric label.  The others are set aside with their file and the reason; see
+    `imported_quarantine`.
+    """
+    out_dir = out_dir or new_run_dir(spark, "imported-folder")
+    _store_outcomes(U.classify_records(read_records(spark, folder)), out_dir)
+    return imported_corpus(spark, out_dir).select(F.col("item_id").try_cast("bigint").alias("item_id"), "label",
+                                                  "sentences")
 
 
 def imported_corpus(spark: SparkSession, out_dir: str) -> DataFrame:

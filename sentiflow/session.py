@@ -53,6 +53,25 @@ def create_empty(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file from the driver."""
+    fs, hpath = file_system(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(content))
+    out.close()
+
+
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    fs, hpath = file_system(spark, path)
+    if not fs.rename(hpath, file_system(spark, new)[1]):
+        raise OSError(f"{path} can't be renamed to {new}")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to the shared folder and read it back: cuts the lineage and survives lost executors."""
     path = new_run_dir(df.sparkSession, label)

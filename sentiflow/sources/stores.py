@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import rank_rows
-from ..operators.wordstats import sort_ranked
-from .delimited import export_single_file, read_delimited, write_delimited
+from ..operators.wordstats import rank_order
+from . import snapshots
+from .delimited import export_single_file, join_files, joins_files, read_delimited, write_delimited
 
 PREDICTION_SCHEMA = "datetime string, sentences string, prediction string"
 
@@ -83,6 +84,56 @@ def read_word_partials(spark: SparkSession, root: str) -> DataFrame:
                       "batch_id bigint, datetime string, word string, count bigint")
 
 
+WORD_TOTALS = "word string, count bigint"
+WORD_PARTIALS = "batch_id bigint, datetime string, word string, count bigint"
+
+
+def compact_word_partials(spark: SparkSession, root: str) -> None:
+    """Merge the word counts of all committed batches into one snapshot.
+
+    Can run while the stream goes on: batches committed meanwhile stay as they are.
+    """
+    done = {f"batch_id={r.batch_id}" for r in committed_batches(spark, root).collect()}
+    store = f"{root}/word_partials"
+    snapshots.merge(spark, store, done & snapshots.part_names(spark, store), WORD_PARTIALS, snapshots.sum_per_word,
+                    WORD_TOTALS)
+
+
+def read_word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """word, count over all committed batches: the snapshot and what came after it."""
+    store = f"{root}/word_partials"
+    done = {f"batch_id={r.batch_id}" for r in committed_batches(spark, root).collect()}
+    rest = (done & snapshots.part_names(spark, store)) - snapshots.merged_parts(spark, store)
+    return snapshots.sum_per_word(snapshots.read_snapshot(spark, store, WORD_TOTALS).unionByName(
+        snapshots.read_parts(spark, store, rest, WORD_PARTIALS).select("word", "count")))
+
+
+def write_line_counts(counts: DataFrame, root: str) -> None:
+    """Store one batch's (batch_id, sentences, lines); a replay replaces it."""
+    _overwrite_partitions(counts, f"{root}/line_counts", "parquet", ["batch_id"])
+
+
+def read_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """sentences, lines over all batches."""
+    try:
+        rows = spark.read.parquet(f"{root}/line_counts")
+    except AnalysisException as exc:
+        _nothing_stored(exc)
+        return spark.createDataFrame([], "sentences string, lines bigint")
+    return rows.groupBy("sentences").agg(F.sum("lines").alias("lines"))
+
+
+def write_session_messages(batch: DataFrame, root: str) -> None:
+    """Store one batch's messages with the session that processed them; a replay replaces it."""
+    _overwrite_partitions(batch, f"{root}/messages", "parquet", ["batch_id"])
+
+
+def read_session_messages(spark: SparkSession, root: str) -> DataFrame:
+    """line_id, datetime, sentences, session of all messages processed so far."""
+    schema = "line_id bigint, datetime string, sentences string, session int"
+    return spark.read.schema(schema).parquet(f"{root}/messages")
+
+
 def write_run_totals(totals: DataFrame, history: str, run: str) -> None:
     """Store one run's (word, count) rows for later runs; a repeated run replaces its own."""
     _overwrite_partitions(totals.select("word", "count", F.lit(run).alias("run")), history, "parquet", ["run"])
@@ -181,20 +232,26 @@ def compact_predictions(spark: SparkSession, parts_path: str, out_path: str,
 def write_merged_predictions(rows: DataFrame, out_path: str) -> None:
     """One CSV file per model (datetime, sentences, prediction; no header) under model=<name>.
 
-    Rows are grouped by model in one shuffle; each model's folder is replaced
-    (dynamic overwrite), other models' merged files are left alone.
+    Each model's folder is replaced (dynamic overwrite), other models' merged files are left
+    alone.  Where the file system can join files, all tasks write and their files are joined;
+    elsewhere rows are grouped by model in one shuffle and one task writes each file.
     """
-    (rows.select("model", "datetime", "sentences", F.col("prediction").cast("string"))
-     .repartition("model").write.mode("overwrite")
+    spark = rows.sparkSession
+    rows = rows.select("model", "datetime", "sentences", F.col("prediction").cast("string"))
+    in_parts = joins_files(spark, out_path)
+    models = [r.model for r in rows.select("model").distinct().collect()] if in_parts else []
+    ((rows if in_parts else rows.repartition("model")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("model")
      .options(sep=",", lineSep="\n", escape='"', quote='"', header="false",
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(out_path))
+    for model in models:
+        join_files(spark, f"{out_path}/model={model}")
 
 
 def export_ranked_totals(totals: DataFrame, path: str) -> None:
     """Word totals as one tab-separated file with header `word<TAB>count`, ranked."""
-    export_single_file(sort_ranked(totals.select("word", "count")), path, header=True, sep="\t")
+    export_single_file(totals.select("word", "count"), rank_order(), path, header=True, sep="\t")
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
