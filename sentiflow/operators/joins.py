@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows of a side that is broadcast without further thought.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side that is broadcast, in bytes of its values as text.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`side` marked for broadcast when it has at most `max_rows` rows.
+def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """`side` marked for broadcast when its values take at most `max_bytes`.
 
-    The check counts at most `max_rows + 1` rows.  A larger side is returned
-    unmarked, so Spark plans a shuffle join (and AQE can still split skewed
-    partitions or switch to broadcast at run time).
+    A larger side is returned unmarked, so Spark plans a shuffle join (and AQE can still
+    split skewed partitions or switch to broadcast at run time).
     """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(side) if size <= max_bytes else side
