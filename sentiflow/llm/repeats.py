@@ -15,7 +15,7 @@ fit one task.  So strings are first given to tasks by their content:
 A passage that very many documents share is settled early: of equal strings within a batch,
 only those of its smallest doc_id travel on.  At the borders of such a passage the strings
 differ in each document but have one key.  So the strings of common keys are cut into single
-ones of `LENGTH` bytes, which are dealt out by a hash of the whole string.
+ones of `LENGTH` bytes, which are dealt out and compared by a 128-bit hash of the whole string.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ GRAM = 20
 RANGE_BYTES = 16 << 20      # bytes of text per range of keys
 SORT_BYTES = 2 << 20        # bytes whose suffixes are sorted together
 COMMON = 200                # texts with one key, from which on its strings are dealt out singly
+PACKED = -1                 # in place of a text's number: the row holds hashes of single strings
 LAST_ID = 2 ** 63 - 1       # a null doc_id comes after all others
 
 
@@ -90,7 +91,7 @@ def _text_keys(docs: DataFrame, ranges: int) -> DataFrame:
                 told, tellers = keys[shared][by_text], owners[shared][by_text]
                 for k in np.split(np.arange(len(told)), np.flatnonzero(np.diff(tellers)) + 1):
                     if len(k):
-                        rows.append((-1 - int(told[k[0]] & np.uint64(0xFFFF)), own[tellers[k[0]]].tobytes(),
+                        rows.append((-1 - int(own[tellers[k[0]]]) % (1 << 16), own[tellers[k[0]]].tobytes(),
                                      b"", told[k].tobytes()))
                 keys, owners = keys[new], owners[new]
                 cuts = np.searchsorted(keys, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
@@ -143,14 +144,18 @@ def _common_keys(texts: DataFrame, ranges: int) -> set[int]:
     return {r.key for r in counts.where(F.col("n") > max(COMMON, ranges)).select("key").collect()}
 
 
-def _single_strings(stretches: list[tuple[int, int, int, bytes]]) -> Iterator[tuple]:
-    """Rows of `_strings` for each string of `LENGTH` bytes in `stretches` (text_no, doc_id, start, string)."""
+def _single_strings(stretches: list[tuple[int, int, int, bytes]], ranges: int) -> Iterator[tuple]:
+    """Rows of `_strings` for each string of `LENGTH` bytes in `stretches` (text_no, doc_id, start, string).
+
+    A row holds the hashes of many strings, packed by range, and where these lie.
+    """
     lowest: dict[bytes, int] = {}
     for _, doc_id, _, stretch in stretches:
         for i in range(len(stretch) - LENGTH + 1):
             string = stretch[i:i + LENGTH]
             if lowest.get(string, LAST_ID) >= doc_id:
                 lowest[string] = doc_id
+    digests, places = [], []
     for text_no, doc_id, start, stretch in stretches:
         known = 0   # strings just before this one that are known to be repeats
         for i in range(len(stretch) - LENGTH + 1):
@@ -161,18 +166,27 @@ def _single_strings(stretches: list[tuple[int, int, int, bytes]]) -> Iterator[tu
             if known:
                 yield text_no, text_no, doc_id, start + i - known, None, known + LENGTH - 1
                 known = 0
-            key = int.from_bytes(hashlib.blake2b(string, digest_size=8).digest(), "little", signed=True)
-            yield key, text_no, doc_id, start + i, string, None
+            digests.append(hashlib.blake2b(string, digest_size=16).digest())
+            places.append((text_no, doc_id, start + i))
         if known:
             end = start + len(stretch)
             yield text_no, text_no, doc_id, end - known - LENGTH + 1, None, known + LENGTH - 1
+    if digests:
+        columns = np.column_stack([np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2),
+                                   np.array(places, np.int64)])
+        dealt = columns[:, 0] % ranges
+        order = np.argsort(dealt, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(dealt[order])) + 1):
+            # By columns, as equal numbers side by side compress well.
+            yield int(dealt[part[0]]), PACKED, 0, 0, columns[part].T.tobytes(), None
 
 
 def _strings(texts: DataFrame, ranges: int) -> DataFrame:
     """(key, text_no, doc_id, start, string, known): stretches of text whose strings have one shared key.
 
     A stretch that a smaller doc_id of the batch has as well is `known` to be a repeat.
-    Stretches with a common key are cut into single strings, keyed by their whole content.
+    Of stretches with a common key, each single string is sent as a hash of its whole content,
+    in rows numbered `PACKED`.
     """
     common = _common_keys(texts, ranges)
     schema = pa.schema([("key", pa.int64()), ("text_no", pa.int64()), ("doc_id", pa.int64()),
@@ -197,7 +211,8 @@ def _strings(texts: DataFrame, ranges: int) -> DataFrame:
             # What is known needs no comparison, so any key will do that spreads it.
             rows = [(k, t, d, s, x, None) if d == lowest[x] else (t, t, d, s, None, len(x))
                     for k, t, d, s, x in found if d != lowest[x] or k not in common]
-            rows += _single_strings([(t, d, s, x) for k, t, d, s, x in found if d == lowest[x] and k in common])
+            rows += _single_strings([(t, d, s, x) for k, t, d, s, x in found if d == lowest[x] and k in common],
+                                    1 + ranges // 4)
             for start in range(0, len(rows), 50_000):
                 columns = zip(schema.names, zip(*rows[start:start + 50_000]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, schema.field(n).type) for n, c in columns],
@@ -223,6 +238,18 @@ def repeated_strings(ids: np.ndarray, strings: list[bytes]) -> tuple[np.ndarray,
     return owner[at], at - begins[owner[at]]
 
 
+def repeated_hashes(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """text_no and start of those strings in packed rows that a smaller doc_id has too."""
+    one, two, texts, ids, starts = np.concatenate([np.frombuffer(r, np.int64).reshape(5, -1) for r in rows], axis=1)
+    order = np.lexsort((two, one))
+    one, two, ids = one[order], two[order], ids[order]
+    new = (np.diff(one, prepend=~one[:1]) != 0) | (np.diff(two, prepend=~two[:1]) != 0)
+    groups = np.flatnonzero(new)
+    first = np.repeat(np.minimum.reduceat(ids, groups), np.diff(groups, append=len(ids)))
+    at = order[ids > first]
+    return texts[at], starts[at]
+
+
 def _spans(strings: DataFrame) -> DataFrame:
     """(text_no, start, end) of repeated stretches; they may overlap."""
     schema = pa.schema([("text_no", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -238,6 +265,11 @@ def _spans(strings: DataFrame) -> DataFrame:
             [pa.array(texts[new]), pa.array(places[new]), pa.array(places[last] + LENGTH)], schema=schema)
 
     def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        packed = pc.equal(table.column("text_no"), PACKED)
+        single, table = table.filter(packed), table.filter(pc.invert(packed))
+        for key in pc.unique(single.column("key")):
+            rows = single.filter(pc.equal(single.column("key"), key)).column("string").to_pylist()
+            yield spans(*repeated_hashes(rows))
         keys = table.column("key").to_numpy()
         sizes = np.cumsum(pc.binary_length(table.column("string")).to_numpy())
         at = 0
