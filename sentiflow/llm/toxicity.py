@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.llm.stored import stored
+from sentiflow.operators.joins import broadcast_if_small
 
 REJECT = 0.5
 SEED_WORDS = ("idiot", "idiotic", "moron", "stupid", "scum", "loser", "pathetic", "worthless",
@@ -158,10 +159,11 @@ def with_stems(words: DataFrame) -> DataFrame:
     return words.select(F.explode(F.array("word", *stems)).alias("term"), *others).where("term is not null")
 
 
-def contexts(docs: DataFrame) -> DataFrame:
+def contexts(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(term, contexts): different words that stand before each term in the toxic rows of `docs`.
 
-    Copies of one text give a term one context, however many there are.
+    Only the given words (word), and the stems that they begin with, are looked at.  Copies of
+    one text give a term one context, however many there are.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +175,8 @@ def contexts(docs: DataFrame) -> DataFrame:
                                               pa.array([p[1] for p in pairs], pa.string())],
                                              ["word", "before"])
 
-    pairs = docs.where("toxic = 1").mapInArrow(find, "word string, before string").distinct()
+    pairs = (docs.where("toxic = 1").mapInArrow(find, "word string, before string")
+             .join(broadcast_if_small(words), "word", "left_semi").distinct())
     return with_stems(pairs).groupBy("term").agg(F.count_distinct("before").alias("contexts"))
 
 
@@ -204,8 +207,12 @@ def learn_lexicon(docs: DataFrame) -> Lexicon:
         return with_ordinary(Lexicon(set(SEED_WORDS), set()), counts)
     terms = with_stems(counts).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     needed = max(LEAST_TEXTS, float(SURPRISE / np.log((kinds[0] + kinds[1]) / kinds[1])))
-    found = (terms.where((F.col("toxic") >= needed) & (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("clean"))))
-             .join(contexts(docs), "term")
+    likely = stored(terms.where((F.col("toxic") >= needed)
+                                & (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("clean")))), "terms")
+    # Contexts are looked up for the words of these terms alone.
+    words = stored(with_stems(counts.where("toxic > 0").select("word", F.col("word").alias("of")))
+                   .join(likely, "term", "left_semi").select(F.col("of").alias("word")).distinct(), "term-words")
+    found = (likely.join(contexts(docs, words), "term")
              .where((F.col("contexts") >= needed)
                     & (F.col("contexts") >= VARIETY * F.least("toxic", F.lit(1000)))))
     best = {r.term: r.toxic for r in found.select("term", "toxic").collect()}
@@ -277,8 +284,10 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray, ridge: float = 0.5) ->
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn lexicon and weights from `labels` (doc_id, toxic 0 or 1); without any, use the priors."""
-    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).distinct()
-    learning = stored(docs.select("doc_id", "text").join(marked, "doc_id"), "labelled")
+    marked = (labels.where("toxic in (0, 1)")
+              .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int")).distinct())
+    learning = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                      .join(broadcast_if_small(marked), "doc_id"), "labelled")
     lexicon = learn_lexicon(learning.select("text", "toxic"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,11 +295,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         for batch in batches:
             found = _features(batch.column("text").to_pylist(), lexicon, known)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(found[:, 0]), pa.array(found[:, 1])],
-                ["toxic", "plain", "quoted"])
-
-    rows = (learning.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select("text", "toxic")
-            .mapInArrow(read, "toxic int, plain double, quoted double").collect())
+                [batch.column("doc_id"), batch.column("toxic"), pa.array(found[:, 0]), pa.array(found[:, 1])],
+                ["doc_id", "toxic", "plain", "quoted"])
+
+    # Ids are chosen first, so that texts are read where they are.
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = learning.select("doc_id").orderBy(*order).limit(MAX_LABELLED).distinct()
+    rows = (learning.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "toxic")
+            .mapInArrow(read, "doc_id long, toxic int, plain double, quoted double")
+            .orderBy(*order, "toxic", "plain", "quoted").limit(MAX_LABELLED).collect())
     found = np.array([(r.toxic, r.plain, r.quoted) for r in rows]).reshape(-1, 3)
     return ToxicityModel(lexicon, fit_weights(found[:, 1:], found[:, 0]))
 
