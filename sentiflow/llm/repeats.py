@@ -15,7 +15,7 @@ fit one task.  So strings are first given to tasks by their content:
 A passage that very many documents share is settled early: of equal strings within a batch,
 only those of its smallest doc_id travel on.  At the borders of such a passage the strings
 differ in each document but have one key.  So the strings of common keys are cut into single
-ones of `LENGTH` bytes, which are dealt out and compared by a 128-bit hash of the whole string.
+ones of `LENGTH` bytes, which are dealt out and compared by a 96-bit hash of the whole string.
 """
 
 from __future__ import annotations
@@ -172,13 +172,14 @@ def _single_strings(stretches: list[tuple[int, int, int, bytes]], ranges: int) -
             end = start + len(stretch)
             yield text_no, text_no, doc_id, end - known - LENGTH + 1, None, known + LENGTH - 1
     if digests:
-        columns = np.column_stack([np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2),
-                                   np.array(places, np.int64)])
-        dealt = columns[:, 0] % ranges
+        hashes, at = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2), np.array(places, np.int64)
+        long = np.column_stack([hashes[:, 0], at[:, 0], at[:, 1]])
+        short = np.column_stack([hashes[:, 1], at[:, 2]]).astype(np.int32)   # half of the second hash will do
+        dealt = hashes[:, 0] % ranges
         order = np.argsort(dealt, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(dealt[order])) + 1):
             # By columns, as equal numbers side by side compress well.
-            yield int(dealt[part[0]]), PACKED, 0, 0, columns[part].T.tobytes(), None
+            yield int(dealt[part[0]]), PACKED, 0, 0, long[part].T.tobytes() + short[part].T.tobytes(), None
 
 
 def _strings(texts: DataFrame, ranges: int) -> DataFrame:
@@ -212,7 +213,7 @@ def _strings(texts: DataFrame, ranges: int) -> DataFrame:
             rows = [(k, t, d, s, x, None) if d == lowest[x] else (t, t, d, s, None, len(x))
                     for k, t, d, s, x in found if d != lowest[x] or k not in common]
             rows += _single_strings([(t, d, s, x) for k, t, d, s, x in found if d == lowest[x] and k in common],
-                                    1 + ranges // 4)
+                                    ranges)
             for start in range(0, len(rows), 50_000):
                 columns = zip(schema.names, zip(*rows[start:start + 50_000]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, schema.field(n).type) for n, c in columns],
@@ -240,7 +241,11 @@ def repeated_strings(ids: np.ndarray, strings: list[bytes]) -> tuple[np.ndarray,
 
 def repeated_hashes(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """text_no and start of those strings in packed rows that a smaller doc_id has too."""
-    one, two, texts, ids, starts = np.concatenate([np.frombuffer(r, np.int64).reshape(5, -1) for r in rows], axis=1)
+    sizes = [len(r) // 32 for r in rows]
+    one, texts, ids = np.concatenate([np.frombuffer(r, np.int64, 3 * n).reshape(3, n)
+                                      for r, n in zip(rows, sizes)], axis=1)
+    two, starts = np.concatenate([np.frombuffer(r, np.int32, 2 * n, 24 * n).reshape(2, n)
+                                  for r, n in zip(rows, sizes)], axis=1).astype(np.int64)
     order = np.lexsort((two, one))
     one, two, ids = one[order], two[order], ids[order]
     new = (np.diff(one, prepend=~one[:1]) != 0) | (np.diff(two, prepend=~two[:1]) != 0)
