@@ -8,16 +8,20 @@ as a whole, or hold notices; so each of its lines is looked up as a text of its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterable
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spellings that count as the same word, American form second.
 SPELLINGS = (("licence", "license"), ("licences", "licenses"), ("licenced", "licensed"),
              ("sublicence", "sublicense"), ("merchantibility", "merchantability"),
-             ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("whilst", "while"))
+             ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("whilst", "while"), ("https", "http"))
 
-# Texts by SPDX identifier; the copyright line is left out.
-KNOWN_TEXTS = (
+# One-line notices by SPDX identifier.
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -30,50 +34,64 @@ KNOWN_TEXTS = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
                      "International License."),
-    ("MIT", """MIT License
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-and associated documentation files (the "Software"), to deal in the Software without
-restriction, including without limitation the rights to use, copy, modify, merge, publish,
-distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or
-substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
-BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
-NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
-DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
-OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("ISC", """ISC License
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or
-without fee is hereby granted, provided that the above copyright notice and this permission
-notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
-SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
-AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
-WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
-NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE."""),
 )
+TEXTS = Path(__file__).parent / "licence_texts"     # whole licences, a file for each SPDX identifier
+MORE_TITLES = {"MIT": ("The MIT License", "The MIT License (MIT)"), "ISC": ("The ISC License",),
+               "BSD-2-Clause": ("The BSD License", "Simplified BSD License", "The 2-Clause BSD License"),
+               "BSD-3-Clause": ("BSD License", "New BSD License", "The 3-Clause BSD License")}
+
+# A copyright line names a year or a holder; the licence's own sentences about copyright stay.
+COPYRIGHT_LINE = (r"(?m)^[^\w\n]*(?:(?i:copyright|\(c\)|©)[ \t]*(?:(?i:\(c\)|by\b|holder:)|[©0-9\[<{])"
+                  r"|(?i:copyright|©)[ \t]+(?!(?i:licen[cs]e|notice|holder|owner|law|act|statement|and|or)s?\b)\p{Lu}"
+                  r"|(?i:all rights reserved)[^\w\n]*$).*$")
+# Places where a licence names its holder, as they stand in canonical form.
+HOLDERS = ((r"neither the name of .{1,100}? nor the names of its contributors",
+            "neither the name of the copyright holder nor the names of its contributors"),
+           (r"this software is provided by .{1,100}? as is", "this software is provided by the copyright holders as is"),
+           (r"in no event shall .{1,100}? be liable", "in no event shall the copyright holder be liable"))
+
+
+def canonical_lines(text: Column) -> Column:
+    """Lines in lower case with single spaces, without copyright lines and in American spelling."""
+    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
+    american = plain
+    for british, new in SPELLINGS:
+        american = F.regexp_replace(american, rf"\b{british}\b", new)
+    plain = F.when(plain.rlike("|".join(british for british, _ in SPELLINGS)), american).otherwise(plain)
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces, without copyright lines and in American spelling."""
-    # A copyright line names a year or a holder; the licence's own sentences about notices stay.
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)\s*(\(c\)|©|[0-9]|by\b|holder:).*$", " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    for british, american in SPELLINGS:
-        plain = F.regexp_replace(plain, rf"\b{british}\b", american)
-    return plain
-
-
-def known_licences(spark, texts=KNOWN_TEXTS) -> DataFrame:
-    """(digest, licence) of known texts, given as pairs of identifier and text."""
-    return (spark.createDataFrame(list(texts), "licence string, text string")
+    """The whole text in canonical form; see `canonical_lines`.  Holders within it are levelled out too."""
+    plain = F.array_join(canonical_lines(text), " ")
+    levelled = plain
+    for named, neutral in HOLDERS:
+        levelled = F.regexp_replace(levelled, named, neutral)
+    return F.when(plain.contains("redistributions of source code"), levelled).otherwise(plain)
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every whole licence, in the layouts that are in use.
+
+    These are: with its title, another title or none; with and without the instructions after
+    its terms; and with conditions that are numbered or not.
+    """
+    found = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text().strip()
+        terms = re.split(r"(?m)^\s*END OF TERMS AND CONDITIONS\s*$", text)[0]
+        for body in dict.fromkeys((text, terms, f"{terms}\nEND OF TERMS AND CONDITIONS")
+                                  if terms != text else (text,)):
+            untitled = re.split(r"\n\s*\n", body, maxsplit=1)[1]
+            titled = [body, untitled, *(f"{title}\n\n{untitled}" for title in MORE_TITLES.get(path.stem, ()))]
+            found += [(path.stem, layout) for whole in titled
+                      for layout in (whole, re.sub(r"(?m)^\s*\d\.\s", "", whole))]
+    return found
+
+
+def known_licences(spark: SparkSession, texts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """(digest, licence) of known texts, given as pairs of identifier and text; by default all of the library's."""
+    return (spark.createDataFrame(list(texts or [*NOTICES, *licence_texts()]), "licence string, text string")
             .select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").distinct())
 
 
@@ -86,8 +104,8 @@ def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     whole = F.sha2(canonical(F.coalesce("text", F.lit(""))), 256)
     rows = docs.select("doc_id", whole.alias("digest"))
-    lines = (docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where("line <> ''")
-             .select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest")))
+    lines = (docs.select("doc_id", F.explode(canonical_lines(F.col("text"))).alias("line"))
+             .select("doc_id", F.sha2("line", 256).alias("digest")))
     notices = (lines.join(known, "digest").groupBy("doc_id")
                .agg(F.array_sort(F.collect_set("licence")).alias("notices")))
     texts = known.groupBy("digest").agg(F.min("licence").alias("licence"))

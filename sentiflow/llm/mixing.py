@@ -116,7 +116,7 @@ def laid_out(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
 def mixed_pieces(placed: DataFrame, slots: DataFrame, most: int = MOST,
                  block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix itself: (position, doc_id, source_key, start, from_word, n_words), a row per piece.
+    """The mix itself: (position, source_key, start, from_word, n_words), a row per piece.
 
     A piece is the part of one document that lies in one block.  A source that gives more
     words than it has starts again from its first document.
@@ -131,25 +131,28 @@ def mixed_pieces(placed: DataFrame, slots: DataFrame, most: int = MOST,
     first = F.greatest("begin", F.col("block") * block_words)
     last = F.least("end", (F.col("block") + 1) * block_words)
     return (pieces.join(slots, ["source_key", "block"])
-            .select("position", "doc_id", "source_key", "start",
+            .select("position", "source_key", "start",
                     (first - F.col("begin")).alias("from_word"), (last - first).alias("n_words")))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-                    block_words: int = BLOCK_WORDS) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) of every document of `docs`.
+                    block_words: int = BLOCK_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, source, size, source_size, target, taken, position) of every document of `docs`.
 
     `taken` counts the words that the mix takes from the document, repeats included, at
-    most `MOST` times its size.  Null, empty and blank texts have size 0 and give nothing;
+    most `MOST` times its size.  `position` is the slot of the schedule in which the mix first
+    takes some, null if never: documents in this order keep the weights in every stretch.
+    `doc_id` may be of any type that can be sorted; columns named in `keep` follow.  Null, empty and blank texts have size 0 and give nothing;
     a null source is a source like any other, the last one.  Repeated rows are mixed one by
     one.  The result depends on the rows alone, not on their order or partitions.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *keep), "sizes")
     targets = stored(source_targets(sizes, weights, share), "targets")
     placed = stored(laid_out(sizes, targets), "placed")
     taken = (mixed_pieces(placed, schedule(targets, block_words), MOST, block_words)
-             .groupBy("source_key", "start").agg(F.sum("n_words").alias("taken")))
+             .groupBy("source_key", "start")
+             .agg(F.sum("n_words").alias("taken"), F.min("position").alias("position")))
     given = placed.where("size > 0").join(taken, ["source_key", "start"], "left")
     columns = ["doc_id", "source", "size", "source_size", "target"]
-    return (given.select(*columns, F.coalesce("taken", F.lit(0)).alias("taken"))
-            .union(placed.where("size = 0").select(*columns, F.lit(0).cast("long"))))
+    return (given.select(*columns, F.coalesce("taken", F.lit(0)).alias("taken"), "position", *keep)
+            .union(placed.where("size = 0").select(*columns, F.lit(0).cast("long"), F.lit(None).cast("long"), *keep)))

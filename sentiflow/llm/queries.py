@@ -23,7 +23,7 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     return (mixing.mixed_documents(read_table(spark, data_dir, "documents"))
-            .select("doc_id", "size", "source_size", "target", "taken", "source"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "position"))
 
 
 def group_similar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Resolve "not modified" captures of a web archive to the full response they refer to.
 
 A revisit has no payload of its own.  It belongs to the latest earlier full response of the
-same canonical URL, if a validator agrees: the entity tag, the modification time or the
-payload digest.  Its headers update those of the response, except for headers that describe
+same canonical URL, if their validators agree.  The first one that both have decides: equal
+payload digests prove equal payloads, and an entity tag says more than a modification time.
+Entity tags are compared weakly, as for any "not modified" answer: `W/"x"` equals `"x"`.  Its headers update those of the response, except for headers that describe
 the payload, which a "not modified" answer may not change.
 
 The as-of join sorts captures into ranges by URL and time, so captures of one URL, however
@@ -34,18 +35,34 @@ def canonical_url(url: Column) -> Column:
                     F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
+def _by_lower_name(headers: Column) -> Column:
+    """Headers by lower-case name; values of names that differ in case only are sorted and joined by commas."""
+    entries = F.coalesce(F.map_entries(headers), F.array().cast("array<struct<key:string,value:string>>"))
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+    return F.map_from_arrays(names, F.transform(names, lambda name: F.array_join(F.array_sort(
+        F.transform(F.filter(entries, lambda e: F.lower(e["key"]) == name), lambda e: e["value"])), ", ")))
+
+
 def _merged(old: Column, new: Column) -> Column:
-    lower = F.transform_keys(F.coalesce(new, F.create_map().cast("map<string,string>")), lambda k, _: F.lower(k))
-    allowed = F.map_filter(lower, lambda k, _: ~k.isin(*FIXED_HEADERS))
+    old = _by_lower_name(old)
+    allowed = F.map_filter(_by_lower_name(new), lambda k, _: ~k.isin(*FIXED_HEADERS))
     return F.map_concat(F.map_filter(old, lambda k, _: ~F.map_contains_key(allowed, k)), allowed)
 
 
+def _agrees(response: str) -> Column:
+    """Whether the first validator that both captures have is the same; false if they share none."""
+    def same(name: str, plain=lambda c: c) -> Column:
+        return plain(F.col(name)) == plain(F.col(f"{response}.{name}"))     # null if either lacks it
+    weak = lambda tag: F.regexp_replace(F.trim(tag), r"^W/", "")
+    return F.coalesce(same("payload_digest"), same("etag", weak), same("last_modified"), F.lit(False))
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """One row per revisit: (record_id, url, fetched_at, response_id, outcome, headers).
 
     `captures` has record_id, url, fetched_at, kind ("response" or "revisit"), etag,
-    last_modified, payload_digest and headers (a map, names in lower case).  `outcome` is
-    "resolved", "changed" when no validator agrees with the latest earlier response, or
+    last_modified, payload_digest and headers (a map; null values count as empty).  `outcome` is
+    "resolved", "changed" when the validators don't agree with the latest earlier response, or
     "no response".  Only resolved revisits have merged headers; the payload is that of
     `response_id`.  Of captures at the same time, those with lower record_ids are earlier.
     Captures without a url or time refer to nothing.
@@ -67,10 +84,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
              .where("kind = 'revisit'").join(carried, ["range", "key"], "left")
              .withColumn("response", F.when(F.col("fetched_at").isNotNull() & F.col("key").isNotNull(),
                                                F.coalesce("response", "carried"))))
-    agrees = F.lit(False)
-    for name in validators:
-        agrees = agrees | F.coalesce(F.col(name) == F.col(f"response.{name}"), F.lit(False))
-    outcome = (F.when(F.col("response").isNull(), "no response").when(agrees, "resolved").otherwise("changed"))
+    outcome = (F.when(F.col("response").isNull(), "no response").when(_agrees("response"), "resolved")
+               .otherwise("changed"))
     return (found.withColumn("outcome", outcome)
             .select("record_id", "url", "fetched_at", F.col("response.record_id").alias("response_id"), "outcome",
                     F.when(F.col("outcome") == "resolved",

@@ -5,7 +5,8 @@ represented by the union of its members' shingles.  The overlap of a document wi
 that union bounds its overlap with every member, so only groups that pass the bound
 are opened and compared member by member.
 
-1. Each text becomes a set of shingle hashes.  Equal sets count as one from here on.
+1. Each text becomes a set of shingle hashes.  Equal sets count as one from here on, under a
+   number, so that different texts with one doc_id stay apart.
 2. Min-hash bands bring similar sets together.  With `BAND_ROWS` rows a band, as many
    bands are taken as are needed to miss a pair at the threshold with a probability of
    at most `MISS`; more similar pairs are missed still more rarely.
@@ -78,8 +79,13 @@ def _band_hashes(tokens: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("binary")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
 def signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """(doc_id, n_shingles, digest, bands): a hash of the whole set and its band hashes."""
+    """(doc_id, text_hash, n_shingles, digest, bands): a hash of the whole set and its band hashes."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = band_count(threshold) * BAND_ROWS
         factors = np.random.Generator(np.random.PCG64(11)).integers(
@@ -94,12 +100,12 @@ def signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
                     for step in (wordhash.BASE, wordhash.INVERSE)))
                 bands.append(_band_hashes(tokens, factors).view(np.int64) if len(tokens) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
                  pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "bands"])
+                ["doc_id", "text_hash", "n_shingles", "digest", "bands"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(sign, "doc_id long, n_shingles long, digest binary, bands array<long>"))
+    return (_identified(docs)
+            .mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>"))
 
 
 def _tokens(docs: DataFrame, words: int) -> DataFrame:
@@ -202,20 +208,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Two documents link when their sets of `words`-word shingles have at least `percent` %
     of their union in common; component_id is the smallest doc_id reachable by links.
     Null and empty texts, or texts of white space, have no shingles and link with nothing.
-    Repeated rows stay repeated; a null doc_id is its own component, null.  Columns other
-    than doc_id and text are ignored.
+    Repeated rows stay repeated; a null doc_id is its own component, null.  Different texts
+    with one doc_id link by their own shingles.  Columns other than doc_id and text are ignored.
     """
     signed = stored(signatures(docs, words, percent / 100), "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    first = (signed.where("n_shingles > 0").join(classes, "digest").where("doc_id = first_id")
-             .dropDuplicates(["doc_id"]))
+    # From here on, doc_id is the number of a class of equal sets, and its first row stands for it.
+    classes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest")
+                     .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+                     .select("digest", F.monotonically_increasing_id().alias("number"),
+                             F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")),
+                     "classes")
+    first = (signed.join(classes, "digest").where("doc_id = first_id and text_hash = first_hash")
+             .select(F.col("number").alias("doc_id"), "bands").dropDuplicates(["doc_id"]))
     buckets = first.select("doc_id", F.explode("bands").alias("bucket"))
     shared = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("leader"),
                                             F.max("doc_id").alias("last")).where("leader < last"))
     buckets = stored(buckets.join(shared.select("bucket", "leader"), "bucket"), "buckets")
-    members = buckets.select("doc_id").distinct()
-    sets = stored(_tokens(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-                          .join(members, "doc_id"), words).dropDuplicates(["doc_id"]), "sets")
+    members = (buckets.select(F.col("doc_id").alias("number")).distinct().join(classes, "number")
+               .select("number", F.col("first_id").alias("doc_id"), F.col("first_hash").alias("text_hash")))
+    sets = stored(_tokens(_identified(docs).join(members, ["doc_id", "text_hash"])
+                          .select(F.col("number").alias("doc_id"), "text"), words).dropDuplicates(["doc_id"]), "sets")
 
     stars = stored(_links(buckets.where("doc_id <> leader")
                           .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(),
@@ -238,9 +250,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     known = placed.select("group_id", "doc_id", "component").distinct()
     used = known.join(asked.select("group_id").distinct(), "group_id")
     across = stored(_links_across(used.join(sets, "doc_id"), asked.join(sets, "doc_id"), percent), "links")
-    found = components(stars.union(across))
-    by_digest = (classes.join(found, classes.first_id == found.id, "left")
-                 .select("digest", F.coalesce("component", "first_id").alias("component_id")))
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    found = (classes.join(components(stars.union(across)), F.col("number") == F.col("id"), "left")
+             .select("digest", "first_id", F.coalesce("component", "number").alias("component")))
+    lowest = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    by_digest = found.join(lowest, "component").select("digest", "component_id")
+    own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
     return (signed.select("doc_id", "n_shingles", "digest").join(by_digest, "digest", "left")
             .select("doc_id", "n_shingles", own.alias("component_id")))

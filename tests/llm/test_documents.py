@@ -244,7 +244,7 @@ def test_quality_needs_labels_of_both_kinds_to_tell_texts_apart(empty):
 
 def test_licences_match_in_any_layout(spark, empty):
     known = licences.known_licences(spark)
-    mit = next(t for n, t in licences.KNOWN_TEXTS if n == "MIT" and len(t) > 500)
+    mit = next(t for n, t in licences.licence_texts() if n == "MIT")
     texts = ["Copyright (c) 2020 Somebody\n\n" + mit.upper().replace("\n", " \n  ").replace("LICENSE", "LICENCE"),
              "text\nReleased under the MIT licence!\nmore", mit[:-40], None, ""]
     frame = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], "doc_id long, text string, licence string")
@@ -253,6 +253,59 @@ def test_licences_match_in_any_layout(spark, empty):
     assert licences.licence_matches(empty, known).count() == 0
 
 
+def test_whole_licences_match_as_they_are_in_use(spark):
+    text = {n: t for n, t in reversed(licences.licence_texts())}
+    body = {n: t.split("\n\n", 1)[1] for n, t in text.items()}
+    rewrapped = lambda t: "\n\n".join(" ".join(p.split()) if "(C) " not in p else p for p in t.split("\n\n"))
+    # Holders made up for the test.
+    rows = [("MIT", f"Copyright Jane Doe\n\n{body['MIT']}"),
+            ("MIT", f"The MIT License (MIT)\n\nCopyright © 2019-2021 Jane Doe <jane@a.invalid>\n\n{body['MIT']}"),
+            ("ISC", f"Copyright (c) 2020, Jane Doe\n\n{rewrapped(body['ISC'])}"),
+            ("BSD-2-Clause", f"Copyright (c) 2020, Jane Doe\nAll rights reserved.\n\n{body['BSD-2-Clause']}"),
+            ("BSD-3-Clause", "Copyright 2020 Example Inc. All rights reserved.\n\n" + body["BSD-3-Clause"]
+             .replace("the copyright holder nor", "Example Inc. nor").replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE AND")),
+            ("Apache-2.0", text["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Jane Doe")),
+            ("Apache-2.0", text["Apache-2.0"].split("   APPENDIX")[0]),
+            ("GPL-3.0", text["GPL-3.0"].replace("https:", "http:")), ("GPL-2.0", rewrapped(text["GPL-2.0"])),
+            ("LGPL-2.1", text["LGPL-2.1"].split("How to Apply These")[0]), ("LGPL-3.0", text["LGPL-3.0"]),
+            ("MPL-2.0", text["MPL-2.0"]), ("CC0-1.0", text["CC0-1.0"]),
+            (None, text["MIT"] + "\nBut not on Sundays."), (None, "word " * 200_000)]
+    frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = licences.licence_matches(frame, licences.known_licences(spark)).orderBy("doc_id").collect()
+    assert [r.licence for r in got] == [name for name, _ in rows]
+
+
+def test_similar_texts_link_under_shared_ids(spark):
+    rng = random.Random(9)
+    first, second, third = (" ".join(rng.choice(WORDS) for _ in range(60)) for _ in range(3))
+    rows = [(1, first), (1, second), (2, f"{second} edited"), (3, f"{first} edited"), (5, third), (4, third),
+            (4, ""), (None, first)]
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, None), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (4, 4), (5, 4)]
+    assert sorted(((r.doc_id, r.component_id) for r in got), key=lambda p: p[0] or 0) == want
+
+
+def test_quality_without_documents(spark, empty):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality.fit_quality(empty, labels)
+    assert quality.quality_scores(empty, model).count() == 0
+    assert len(set(model.scores(quality.np.array([quality.text_features(t) for t in (None, b"a b")])))) == 1
+
+
+def test_mixing_stage_takes_every_row_for_itself(spark):
+    say = lambda k: "word " * k
+    rows = [(1, say(30), "a"), (1, say(40), "a"), (42, say(100), "a"), (None, None, "a"), (None, say(50), None),
+            (None, say(50), None), *((i, say(700 + i), "b" if i % 3 else "c") for i in range(100, 400))]
+    docs = spark.createDataFrame([(i, t, "en", s, 0, "x", None) for i, t, s in rows], SCHEMA)
+    got = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert len(got) <= len(rows) and all(0 < r.taken <= 2 * len(r.text.split()) for r in got)
+    assert [r.position for r in got] == sorted(r.position for r in got)
+    # Sources begin evenly: each half of the order of first slots holds its share of them.
+    for source in "bc":
+        places = [i for i, r in enumerate(got) if r.source == source]
+        assert abs(sum(i < len(got) / 2 for i in places) - len(places) / 2) < 0.25 * len(places)
+
+
 def test_texts_that_share_an_id_are_kept_apart(spark):
     rng = random.Random(7)
     say = lambda k: " ".join(rng.choice(WORDS) for _ in range(k))
@@ -281,4 +334,4 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, docs, rows, empty, t
         assert None in ids and {r[0] for r in rows if r[1] in ("x", "one Two")} <= ids
         assert stage(spark, empty, str(tmp_path)).count() == 0
     mixed = corpus_pipeline.STAGES[-1][1](spark, start, str(tmp_path))
-    assert mixed.columns == [*docs.columns, "taken"] and mixed.count() > 0
+    assert mixed.columns == [*docs.columns, "taken", "position"] and mixed.count() > 0

@@ -26,6 +26,29 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert page_text.page_texts(frame.limit(0)).count() == 0
 
 
+def test_text_outweighs_names_and_shapes():
+    # Pages made up for the test.
+    prose = "A sentence of the story that goes on for quite a while, so that it reads like prose to all who see it."
+    paragraphs = "\n".join([prose] * 8)
+    assert page_text.main_text(f'<div class="post category-legal"><p>{prose}<p>Short</div>') == f"{prose}\nShort"
+    assert page_text.main_text(f"<p>{prose}<ul><li>Salt<li>Oil</ul><p>{prose}") == f"{prose}\nSalt\nOil\n{prose}"
+    assert page_text.main_text(f"<p>{prose} So <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.") == f"{prose} So x=2."
+    assert page_text.main_text(f'<p>{prose} <img alt="a 5" screen">More.</p><p id="b">{prose}') == f"{prose} More.\n{prose}"
+    assert page_text.main_text(f'<p>{prose} <span class="advert">Buy <span>it</span> now</span> More.') == f"{prose} More."
+    assert page_text.main_text(f'<p>{prose}<a class="ad"><div>Buy <b>it</b></div></a><p>{prose}') == f"{prose}\n{prose}"
+    # A notice goes by its name, but a whole page of prose under the same name stays.
+    assert page_text.main_text(f'<p>{prose}<div class="legal"><p>{prose}</div>') == prose
+    legal = '<div class="legal">' + "".join(f"<p>{prose}" for _ in range(8)) + "</div>"
+    assert page_text.main_text(legal) == paragraphs
+    assert page_text.main_text(f"<article><p>{prose}</article>{legal}") == prose
+    # The cut overrules a line that looks like boilerplate alone.
+    line = page_text.blocks_of("<div>By the sea</div>")
+    assert page_text.costs(line[0])[0] < page_text.costs(line[0])[1]
+    assert page_text.main_text("<div>By the sea</div>") == ""
+    assert page_text.main_text(f"<div>{prose}</div><div>By the sea</div><div>{prose}</div>").count("\n") == 2
+    assert page_text.main_text("<p>" + "word " * 300_000).count(" ") == 299_999
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(5)
     for _ in range(200):
@@ -60,3 +83,23 @@ def test_revisits_find_the_latest_earlier_response(spark):
             assert got.pop(i) == (last and last[0], outcome, headers)
     assert not got
     assert revisits.resolve_revisits(frame.limit(0)).count() == 0
+
+
+def test_revisits_compare_validators_in_order(spark):
+    at = datetime.datetime(2026, 5, 1)
+    rows, want = [], {}
+    # Validators of the response and of the revisit: entity tag, modification time, payload digest.
+    cases = [(('"x"', "1", None), ('W/"x"', "2", None), "resolved"), (('"x"', "1", None), ('"y"', "1", None), "changed"),
+             (('"x"', "1", None), (None, "1", None), "resolved"), (('"x"', None, "d"), ('"y"', None, "d"), "resolved"),
+             (('"x"', None, None), (None, "1", None), "changed")]
+    for i, (old, new, outcome) in enumerate(cases):
+        rows += [(2 * i, f"http://a.invalid/{i}", at, "response", *old, {"ETag": "1", "Content-Type": "t", "Vary": "a"}),
+                 (2 * i + 1, f"http://a.invalid/{i}", at, "revisit", *new,
+                  {"X-A": "1", "x-a": "2", "etag": "2", "content-type": "u"})]
+        want[2 * i + 1] = (outcome, {"x-a": "1, 2", "etag": "2", "content-type": "t", "vary": "a"}
+                           if outcome == "resolved" else None)
+    rows.append((99, "http://a.invalid/0", None, "revisit", '"x"', None, None, None))
+    want[99] = ("no response", None)
+    frame = spark.createDataFrame(rows, "record_id long, url string, fetched_at timestamp, kind string, etag string, "
+                                        "last_modified string, payload_digest string, headers map<string,string>")
+    assert {r.record_id: (r.outcome, r.headers) for r in revisits.resolve_revisits(frame).collect()} == want
