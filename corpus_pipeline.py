@@ -8,7 +8,7 @@ pass through.  Null texts and null ids are kept as they are, an empty table stay
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import decontamination, mixing, repeats, shingle_join, toxicity
@@ -16,11 +16,6 @@ from sentiflow.llm.stored import stored
 from sentiflow.sources.tables import read_table
 
 
-def _identity(docs: DataFrame) -> Column:
-    """The doc_id, or for rows without one a hash of the text."""
-    return F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels, doesn't reject."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
@@ -63,10 +58,17 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes words from, with `taken`, the number of these words."""
-    taken = (mixing.mixed_documents(docs.select(_identity(docs).alias("doc_id"), "source", "text"))
-             .where("taken > 0").groupBy(F.col("doc_id").alias("id")).agg(F.sum("taken").alias("taken")))
-    return docs.join(taken, _identity(docs) == taken.id).select(*[docs[c] for c in docs.columns], taken.taken)
+    """Documents that the mix takes words from, in its order.
+
+    `taken` is the number of these words, `position` the document's first slot in the mix.  Every
+    row is mixed for itself, also those that share a doc_id or have none.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "rows")
+    # Shuffled by content, so that the mix doesn't depend on how rows were numbered.
+    digest = F.sha2(F.col("row.text").cast("binary"), 256)
+    keyed = rows.select(F.struct(F.col("row.doc_id"), digest).alias("doc_id"), "row.source", "row.text", "number")
+    taken = mixing.mixed_documents(keyed, keep=("number",)).where("taken > 0").select("number", "taken", "position")
+    return rows.join(taken, "number").orderBy("position", "number").select("row.*", "taken", "position")
 
 
 STAGES = [
