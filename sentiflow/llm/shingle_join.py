@@ -40,6 +40,7 @@ from sentiflow.llm.stored import stored
 BAND_ROWS = 5
 MISS = 1e-6
 GROUP_SIZE = 256
+ASKED_BY = 1024     # documents that ask one copy of a group
 WORD_BYTES = wordhash.table_of(wordhash.WHITE_SPACE)
 
 
@@ -176,16 +177,17 @@ class Group:
 def _links_across(groups: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) of documents with members of the groups they ask.
 
-    Both tables have (group_id, doc_id, component, tokens).  A group's members come before
-    those who ask, so a task holds one group at a time.
+    Both tables have (group_id, part, doc_id, component, tokens); `part` numbers the copies of a
+    group that many ask.  A group's members come before those who ask, so a task holds one
+    group at a time.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, members, group = None, [], None
         for batch in batches:
             links = []
-            for group_id, asks, doc_id, component, tokens in zip(*(c.to_pylist() for c in batch.columns)):
-                if group_id != current:
-                    current, members, group = group_id, [], None
+            for group_id, part, asks, doc_id, component, tokens in zip(*(c.to_pylist() for c in batch.columns)):
+                if (group_id, part) != current:
+                    current, members, group = (group_id, part), [], None
                 tokens = np.frombuffer(tokens, np.uint64)
                 if not asks:
                     members.append((doc_id, component, tokens))
@@ -195,10 +197,10 @@ def _links_across(groups: DataFrame, asked: DataFrame, percent: int) -> DataFram
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in range(2)],
                                              ["a", "b"])
 
-    columns = ["group_id", "asks", "doc_id", "component", "tokens"]
+    columns = ["group_id", "part", "asks", "doc_id", "component", "tokens"]
     return (groups.withColumn("asks", F.lit(False)).select(*columns)
             .union(asked.withColumn("asks", F.lit(True)).select(*columns))
-            .repartition("group_id").sortWithinPartitions("group_id", "asks")
+            .repartition("group_id", "part").sortWithinPartitions("group_id", "part", "asks")
             .mapInArrow(find, "a long, b long"))
 
 
@@ -248,7 +250,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     asked = stored(ranked.join(largest, "bucket").where("rank < highest")
                    .select(F.col("other").alias("group_id"), "doc_id", "component").distinct(), "asked")
     known = placed.select("group_id", "doc_id", "component").distinct()
-    used = known.join(asked.select("group_id").distinct(), "group_id")
+    parts = asked.groupBy("group_id").agg(F.ceil(F.count(F.lit(1)) / ASKED_BY).alias("parts"))
+    used = (known.join(parts, "group_id")
+            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    asked = asked.join(parts, "group_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
     across = stored(_links_across(used.join(sets, "doc_id"), asked.join(sets, "doc_id"), percent), "links")
     found = (classes.join(components(stars.union(across)), F.col("number") == F.col("id"), "left")
              .select("digest", "first_id", F.coalesce("component", "number").alias("component")))

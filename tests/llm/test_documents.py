@@ -285,6 +285,13 @@ def test_similar_texts_link_under_shared_ids(spark):
     assert sorted(((r.doc_id, r.component_id) for r in got), key=lambda p: p[0] or 0) == want
 
 
+def test_groups_that_many_ask_are_copied(spark, docs, monkeypatch):
+    found = lambda: sorted(map(tuple, shingle_join.similar_documents(docs, 4, 70).collect()))
+    want = found()
+    monkeypatch.setattr(shingle_join, "ASKED_BY", 1)
+    assert found() == want
+
+
 def test_quality_without_documents(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.fit_quality(empty, labels)
