@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Tables of a data folder and their columns.
 TRAIN_MESSAGES = "train_messages"   # item_id, sentiment, sentiment_source, sentiment_text
@@ -33,11 +34,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     one-letter class), so a single file and a folder of part files both work
     and new files landing in the folder are picked up.
     """
-    schema = read_table(spark, data_dir, name).schema
+    path = table_path(data_dir, name)
+    return stream_files(spark, f"{path[:-1]}[{path[-1]}]", read_table(spark, data_dir, name).schema,
+                        max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of the Parquet files in a folder, in micro-batches of bounded size."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:  # bounds a micro-batch; the rest follows in the next ones
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    path = table_path(data_dir, name)
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(path)

@@ -185,3 +185,7 @@ def test_later_run_adds_what_earlier_runs_stored(spark, landing, tmp_path):
         job.finalize_run(spark, root, history, run)
     final = {r.word: r["count"] for r in job.final_totals(spark, root).collect()}
     assert final == {word: 2 * n for word, n in expected_totals(FX1).items()}
+    shared = str(tmp_path / "exports")      # runs replace each other's totals in one folder
+    for run in "ab":
+        job.finalize_run(spark, str(tmp_path / run), history, run, exports=shared)
+    assert {r.word: r["count"] for r in job.final_totals(spark, shared).collect()} == final
