@@ -10,5 +10,5 @@ from sentiflow.session import new_run_dir
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once and read it back: cuts the lineage and survives lost executors."""
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)   # texts take a quarter less than with the default
     return df.sparkSession.read.schema(df.schema).parquet(path)
