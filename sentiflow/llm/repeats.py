@@ -21,13 +21,15 @@ ones of `LENGTH` bytes, which are dealt out and compared by a 96-bit hash of the
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sentiflow.llm import wordhash
 from sentiflow.llm.stored import stored
@@ -312,35 +314,50 @@ def _spans(strings: DataFrame) -> DataFrame:
             .mapInArrow(find, "text_no long, start long, end long"))
 
 
+def _without(text: bytes, flat: Iterable[int]) -> tuple[bytes, int]:
+    """What is left of a text without its spans (start, end, start, end ..., ascending), and how many gaps that makes."""
+    kept, at, n = [], 0, 0
+    places = iter(flat)
+    for start, end in zip(places, places):
+        if start > at or not n:
+            kept.append(text[at:start])
+            n += 1
+        at = max(at, end)
+    return b"".join([*kept, text[at:]]), n
+
+
+@F.pandas_udf(BinaryType())
+def kept_text(text: pd.Series, spans: pd.Series) -> pd.Series:
+    """The bytes of each text outside its spans; null where there are none to remove."""
+    return pd.Series([None if s is None else _without(bytes(t), s.tolist())[0] for t, s in zip(text, spans)],
+                     dtype=object)
+
+
+kept_text = kept_text.asNondeterministic()   # or it would run again for every use of its result
+
+
 def _cut(texts: DataFrame) -> DataFrame:
-    """(digest, n_removed, n_spans, kept_sha256, kept): texts (digest, text, spans) without their spans."""
+    """(digest, n_removed, n_spans, kept_sha256): texts (digest, text, spans) without their spans."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                kept, at, n = [], 0, 0
-                for span in sorted(spans, key=lambda s: s["start"]):
-                    if span["start"] > at or not n:
-                        kept.append(text[at:span["start"]])
-                        n += 1
-                    at = max(at, span["end"])
-                rest = b"".join([*kept, text[at:]])
-                rows.append((len(text) - len(rest), n, hashlib.sha256(rest).hexdigest(), rest))
-            removed, count, sums, kept = zip(*rows) if rows else ((), (), (), ())
+                rest, n = _without(text, spans)
+                rows.append((len(text) - len(rest), n, hashlib.sha256(rest).hexdigest()))
+            removed, count, sums = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("digest"), pa.array(removed, pa.int64()), pa.array(count, pa.int64()),
-                 pa.array(sums, pa.string()), pa.array(kept, pa.binary())],
-                ["digest", "n_removed", "n_spans", "kept_sha256", "kept"])
-    return texts.mapInArrow(cut, "digest string, n_removed long, n_spans long, "
-                                 "kept_sha256 string, kept binary")
+                 pa.array(sums, pa.string())], ["digest", "n_removed", "n_spans", "kept_sha256"])
+    return texts.mapInArrow(cut, "digest string, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two tables: every document's text and place, and what is left of the texts with repeats.
+def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three tables: every document's text and place, the texts that may hold repeats, and the repeats.
 
-    The first has (doc_id, n_bytes, digest, first_id), digest being the SHA-256 of the UTF-8
-    text and first_id the smallest doc_id with that text; the second has (digest, n_removed,
-    n_spans, kept_sha256, kept).  In documents other than the first with a text of at least `LENGTH` bytes,
+    The first has (doc_id, place, n_bytes, digest, first_id), digest being the SHA-256 of the UTF-8
+    text and first_id the smallest doc_id with that text; the second (text_no, digest, text); the
+    third (text_no, spans), with start and end of each repeat in turn.  Equal rows have equal
+    repeats.  In documents other than the first with a text of at least `LENGTH` bytes,
     everything is a repeat.  Null texts count as empty, and a null doc_id as the last one.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
@@ -363,16 +380,16 @@ def without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                    .select(F.monotonically_increasing_id().alias("text_no"), "digest",
                            F.col("place").alias("doc_id"), "text", "keys"), "texts")
     # Different texts may have one doc_id, so spans belong to the number of a text.
-    spans = (_spans(_strings(texts, ranges)).groupBy("text_no")
-             .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    left = _cut(texts.select("digest", "text_no", "text").join(spans, "text_no")).dropDuplicates(["digest"])
-    return whole.join(first.select("digest", "first_id"), "digest"), left
+    flat = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("start", "end"))),
+                                 lambda s: F.array(s["start"], s["end"])))
+    spans = _spans(_strings(texts, ranges)).groupBy("text_no").agg(flat.alias("spans"))
+    return whole.join(first.select("digest", "first_id"), "digest"), texts.select("text_no", "digest", "text"), spans
 
 
 def repeat_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every document; see `without_repeats`."""
-    whole, left = without_repeats(docs)
-    cut = left.select("digest", "n_removed", "n_spans", "kept_sha256")
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every document; see `find_repeats`."""
+    whole, texts, spans = find_repeats(docs)
+    cut = _cut(texts.join(spans, "text_no")).dropDuplicates(["digest"])
     copy = (F.col("place") > F.col("first_id")) & (F.col("n_bytes") >= LENGTH)
     return whole.join(cut, "digest", "left").select(
         "doc_id", "n_bytes",
