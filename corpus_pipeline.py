@@ -37,19 +37,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing left go."""
-    places, left = repeats.without_repeats(docs)
-    copies = (places.where((F.col("place") > F.col("first_id")) & (F.col("n_bytes") >= repeats.LENGTH))
-              .select("place", F.col("digest").alias("copy_digest")).distinct())
+    places, texts, spans = repeats.find_repeats(docs)
+    spans = texts.select("text_no", "digest").join(spans, "text_no").dropDuplicates(["digest"]).drop("text_no")
+    # Places and repeats come to the documents by their text, so these move once.
+    found = places.groupBy("digest").agg(F.min("first_id").alias("first_id")).join(spans, "digest", "left")
+    text = docs["text"].cast("binary")
+    keyed = docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"),
+                        F.coalesce(docs["doc_id"].cast("long"), F.lit(repeats.LAST_ID)).alias("id"))
+    text = F.col("row.text").cast("binary")
+    copy = (F.col("id") > F.col("first_id")) & (F.octet_length(text) >= repeats.LENGTH)
+    joined = keyed.join(found, "digest", "left").where(~F.coalesce(copy, F.lit(False)))
     # A cut may split a character; what is left of it goes too.
+    kept = joined.select("row", repeats.kept_text(text, "spans").alias("kept"))
     rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    left = left.select(F.col("digest").alias("cut_digest"), rest.alias("rest"))
-    keyed = docs.select(F.struct("*").alias("row"), F.sha2(docs["text"].cast("binary"), 256).alias("digest"),
-                        F.coalesce(docs["doc_id"].cast("long"), F.lit(repeats.LAST_ID)).alias("id"))
-    joined = (keyed.join(copies, (keyed.id == copies.place) & (keyed.digest == copies.copy_digest), "left_anti")
-              .join(left, F.col("digest") == F.col("cut_digest"), "left").where("rest is null or rest <> ''"))
+    left = kept.select("row", rest.alias("rest")).where("rest is null or rest <> ''")
     new = {"text": F.coalesce("rest", "row.text"),
            "n_chars": F.coalesce(F.length("rest").cast("long"), F.col("row.n_chars"))}
-    return joined.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return left.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
