@@ -9,6 +9,7 @@ from ..functions.parse import binary_class_or_null, utc_day
 from ..functions.text import bigrams, counted_words, drop_stop_words, tokens
 from ..operators import labels as L
 from ..operators import metrics as M
+from ..session import stored
 from ..sources.tables import (MODEL_SCORES, PREDICTION_FILES, STREAM_LINES, TRAIN_MESSAGES,
                               read_table)
 from .corpus import TRAINING_SET_SQL
@@ -58,31 +59,52 @@ def _terms(text: str):
         F.transform(bigrams(words), lambda t: F.struct(F.lit("bigram").alias("kind"), t.alias("term"))))
 
 
+COMMON_WORDS = 2000   # most frequent known words, which nearly every line has one of
+
+
+def without_common_words(lines: DataFrame, common: list[str]) -> DataFrame:
+    """The rows of `lines` whose text has none of these words: others needn't be looked up."""
+    return lines.where(~F.exists(drop_stop_words(tokens("text")), lambda word: word.isin(common)))
+
+
+def _blind_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """day, blind_lines: how many of the `lines` (day, text) have no term of `known` (kind, term, uses)."""
+    common = [r.term for r in known.where("kind = 'word'").orderBy(F.desc("uses"), "term").limit(COMMON_WORDS).collect()]
+    texts = (without_common_words(lines, common).groupBy("day", "text").agg(F.count(F.lit(1)).alias("lines"))
+             .select("day", "lines", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"),
+                     F.explode_outer(F.array_distinct(_terms("text"))).alias("t")))
+    return (texts.select("day", "lines", "digest", "t.*")
+            .join(known.select("kind", "term", F.lit(True).alias("known")), ["kind", "term"], "left")
+            .groupBy("day", "digest", "lines").agg(F.count("known").alias("known"))
+            .where("known = 0").groupBy("day").agg(F.sum("lines").alias("blind_lines")))
+
+
 def unknown_terms_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the received words and bigrams that no training text holds: day, lines, words,
     unknown_words, bigrams, unknown_bigrams, blind_lines (lines without any known term).
 
-    Equal lines of a day are counted first and looked up once, so a text that is sent very
-    often costs no more than any other.
+    Terms are counted per day before they are looked up, so what is shuffled grows with the
+    distinct terms of the days.  Only lines without a common word are looked up one by one.
     """
-    known = (L.training_set(read_table(spark, data_dir, TRAIN_MESSAGES))
-             .select(F.explode(_terms("sentences")).alias("t")).select("t.*").distinct()
-             .withColumn("known", F.lit(True)))
-    texts = (read_table(spark, data_dir, STREAM_LINES).groupBy(utc_day("received_at").alias("day"), "text")
-             .agg(F.count(F.lit(1)).alias("lines")))
-    terms = (texts.select("day", "lines", F.sha2(F.col("text").cast("binary"), 256).alias("digest"),
-                          F.explode_outer(_terms("text")).alias("t"))
-             .select("day", "lines", "digest", "t.*"))
-    is_new = F.col("known").isNull()
-    per_text = terms.join(known, ["kind", "term"], "left").groupBy("day", "digest", "lines").agg(
-        F.count_if(F.col("kind") == "word").alias("words"),
-        F.count_if((F.col("kind") == "word") & is_new).alias("unknown_words"),
-        F.count_if(F.col("kind") == "bigram").alias("bigrams"),
-        F.count_if((F.col("kind") == "bigram") & is_new).alias("unknown_bigrams"),
-        (F.count("known") == 0).cast("bigint").alias("blind_lines"))
+    known = stored(L.training_set(read_table(spark, data_dir, TRAIN_MESSAGES))
+                   .select(F.explode(_terms("sentences")).alias("t")).groupBy("t.kind", "t.term")
+                   .agg(F.count(F.lit(1)).alias("uses")), "known-terms")
+    lines = read_table(spark, data_dir, STREAM_LINES).select(utc_day("received_at").alias("day"), "text")
+    terms = (lines.select("day", F.explode(_terms("text")).alias("t")).groupBy("day", "t.kind", "t.term")
+             .agg(F.count(F.lit(1)).alias("n"))
+             .join(known.select("kind", "term", F.lit(True).alias("known")), ["kind", "term"], "left"))
+
+    def total(kind: str, unknown: bool = False):
+        chosen = (F.col("kind") == kind) & (F.col("known").isNull() if unknown else F.lit(True))
+        return F.sum(F.when(chosen, F.col("n")).otherwise(0))
+
+    per_day = terms.groupBy("day").agg(
+        total("word").alias("words"), total("word", True).alias("unknown_words"),
+        total("bigram").alias("bigrams"), total("bigram", True).alias("unknown_bigrams"))
+    found = (lines.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
+             .join(per_day, "day", "left").join(_blind_lines(lines, known), "day", "left"))
     counts = ("words", "unknown_words", "bigrams", "unknown_bigrams", "blind_lines")
-    return per_text.groupBy("day").agg(F.sum("lines").alias("lines"),
-                                       *[F.sum(F.col(c) * F.col("lines")).alias(c) for c in counts])
+    return found.select("day", "lines", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
 
 
 WORD_SENTIMENT_SQL = f"""
