@@ -3,13 +3,14 @@
 A Bradley-Terry model gives every text a strength, a weighted sum of its features, such
 that the better text of a pair wins with probability sigmoid(difference of strengths).
 The weights minimise the logistic loss over feature differences of pairs of a good and a
-poor labelled text.  A text is accepted when its strength lies above the quantile of the
+poor labelled text.  All labelled texts are dealt out into blocks, and each block pairs all its
+good texts with all its poor ones; every step of the fit is a sum over the blocks.  A text is accepted when its strength lies above the quantile of the
 labelled strengths that matches the share of poor labels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.llm import wordhash
+from sentiflow.llm.stored import stored
+from sentiflow.operators.ranking import rank_rows
 
-MAX_LABELLED = 50_000   # labelled texts that the model is fitted on, chosen by a hash
-PAIRS_PER_TEXT = 20
+BLOCK = 250             # texts of the more frequent label in a block
+OPPONENTS = 20          # texts of the other label in a block, at least; rare ones are in several
 ACCEPT = 0.7            # the score at which a text counts as good
 
 LOWER = list(range(ord("a"), ord("z") + 1))
@@ -61,58 +64,137 @@ class QualityModel:
     weights: np.ndarray
     threshold: float
 
+    def strengths(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.mean) / self.scale @ self.weights
+
     def scores(self, features: np.ndarray) -> np.ndarray:
         """0 to 1; `ACCEPT` at the threshold."""
-        strength = (features - self.mean) / self.scale @ self.weights
-        return 1 / (1 + np.exp(-np.clip(strength - self.threshold, -30, 30)
+        return 1 / (1 + np.exp(-np.clip(self.strengths(features) - self.threshold, -30, 30)
                                - np.log(ACCEPT / (1 - ACCEPT))))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, ridge: float = 1e-3) -> QualityModel:
-    """Fit the weights by Newton steps on pairs drawn with a fixed seed.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def _without_pairs() -> QualityModel:
+    n = len(text_features(None))
+    return QualityModel(np.zeros(n), np.ones(n), np.zeros(n), 0.0)
+
+
+def _moments(features: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+    x = features[own]
+    return np.stack([np.full(x.shape[1], len(x)), x.sum(axis=0), (x ** 2).sum(axis=0)])
+
 
-    Labels of one kind only, or none, give no pairs: every text then has the same score.
+def _slopes(model: QualityModel) -> Measure:
+    """Sums over all pairs of a block: their number, the slope of the loss and its curvature."""
+    def measure(features: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+        x = (features - model.mean) / model.scale
+        better, worse = x[good], x[~good]
+        margin = (better @ model.weights)[:, None] - worse @ model.weights
+        lose = 1 / (1 + np.exp(np.clip(margin, -30, 30)))
+        doubt = lose * (1 - lose)
+        across = better.T @ doubt @ worse
+        bend = (better.T * doubt.sum(axis=1)) @ better + (worse.T * doubt.sum(axis=0)) @ worse - across - across.T
+        slope = lose.sum(axis=1) @ better - lose.sum(axis=0) @ worse
+        return np.vstack([np.full(len(slope), lose.size), slope, bend])
+    return measure
+
+
+def _fit_weights(total: Callable[[Measure], np.ndarray], ridge: float = 1e-3) -> QualityModel:
+    """Fit the weights by Newton steps; `total` sums a measure over all blocks.
+
+    Labels of one kind only give no pairs: every text then has the same score.
     """
+    n, sums, squares = total(_moments)
+    mean = sums / n
+    model = QualityModel(mean, np.sqrt(np.maximum(squares / n - mean ** 2, 0)) + 1e-6, np.zeros(len(mean)), 0.0)
+    for _ in range(25):
+        pairs, slope, *bend = total(_slopes(model))
+        if not pairs[0]:
+            break
+        step = np.linalg.solve(np.array(bend) / pairs[0] + ridge * np.eye(len(mean)),
+                               slope / pairs[0] - ridge * model.weights)
+        model.weights = model.weights + step * min(1, 5 / (np.abs(step).max() + 1e-9))
+        if np.abs(step).max() < 1e-6:
+            break
+    return model
+
+
+def fit_pairs(features: np.ndarray, good: np.ndarray) -> QualityModel:
+    """Fit on the features of a few labelled texts, as one block."""
     if not len(features):
-        n = len(text_features(None))
-        return QualityModel(np.zeros(n), np.ones(n), np.zeros(n), 0.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    x = (features - mean) / scale
-    weights = np.zeros(x.shape[1])
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if len(better) and len(worse):
-        rng = np.random.default_rng(0)
-        n = PAIRS_PER_TEXT * max(len(better), len(worse))
-        pairs = x[rng.choice(better, n)] - x[rng.choice(worse, n)]
-        for _ in range(25):
-            lose = 1 / (1 + np.exp(np.clip(pairs @ weights, -30, 30)))
-            slope = pairs.T @ lose / n - ridge * weights
-            bend = (pairs * (lose * (1 - lose))[:, None]).T @ pairs / n + ridge * np.eye(len(weights))
-            step = np.linalg.solve(bend, slope)
-            weights += step * min(1, 5 / (np.abs(step).max() + 1e-9))
-            if np.abs(step).max() < 1e-6:
-                break
-    threshold = float(np.quantile(x @ weights, (~good).mean()))
-    return QualityModel(mean, scale, weights, threshold)
-
-
-def _featurise(df: DataFrame, keep: str) -> DataFrame:
+        return _without_pairs()
+    model = _fit_weights(lambda measure: measure(features, good, np.ones(len(good), bool)))
+    model.threshold = float(np.quantile(model.strengths(features), (~good).mean()))
+    return model
+
+
+def _featurise(df: DataFrame) -> DataFrame:
+    """doc_id, quality, features of the labelled texts."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_features(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(keep), pa.array(rows, pa.list_(pa.float64()))], [keep, "features"])
-    kind = dict(df.dtypes)[keep]
-    return (df.select(keep, F.col("text").cast("binary"))
-            .mapInArrow(read, f"{keep} {kind}, features array<double>"))
+                [batch.column("doc_id"), batch.column("quality"), pa.array(rows, pa.list_(pa.float64()))],
+                ["doc_id", "quality", "features"])
+    return (df.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), F.col("text").cast("binary"))
+            .mapInArrow(read, "doc_id long, quality int, features array<double>"))
+
+
+def _blocks(rows: DataFrame, good: int, poor: int) -> DataFrame:
+    """The labelled rows in blocks: good, own (false for further copies of a rare label's texts), features."""
+    blocks = -(-max(good, poor) // BLOCK)
+    copies = min(blocks, max(1, -(-OPPONENTS * blocks // max(1, min(good, poor)))))
+    copied = F.when(F.col("quality") == int(good <= poor), F.lit(copies)).otherwise(F.lit(1))
+    # Copies go to blocks at equal distances, so no block gets a text twice.
+    block = F.pmod(F.xxhash64("doc_id") % blocks + F.col("copy") * (blocks // copies), F.lit(blocks))
+    return (rows.withColumn("copy", F.explode(F.sequence(F.lit(0), copied - 1))).groupBy(block.alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("quality", "copy", "features"))).alias("texts"))
+            .select(F.transform("texts", lambda t: t["quality"] == 1).alias("good"),
+                    F.transform("texts", lambda t: t["copy"] == 0).alias("own"),
+                    F.flatten("texts.features").alias("features")))
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """features, good, own of each block."""
+    for batch in batches:
+        for row in zip(*(batch.column(c) for c in ("features", "good", "own"))):
+            features, good, own = (cell.values.to_numpy(zero_copy_only=False) for cell in row)
+            yield [features.reshape(len(good), -1), good, own]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from `labels` (doc_id, quality 0 or 1); at most `MAX_LABELLED` of them are used."""
-    marked = (labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
-    rows = _featurise(docs.select("doc_id", "text").join(marked, "doc_id"), "quality").collect()
-    return fit_pairs(np.array([r.features for r in rows]), np.array([r.quality == 1 for r in rows]))
+    """Learn from all of `labels` (doc_id, quality 0 or 1)."""
+    marked = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
+    rows = stored(_featurise(docs.select("doc_id", "text").join(marked, "doc_id")), "labelled-features")
+    kinds = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+    good, poor = kinds.get(1, 0), kinds.get(0, 0)
+    if not good + poor:
+        return _without_pairs()
+    blocks = stored(_blocks(rows, good, poor), "labelled-blocks")
+
+    def total(measure: Measure) -> np.ndarray:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum(measure(*block) for block in _arrays(batches))
+            if np.ndim(sums):
+                yield pa.RecordBatch.from_arrays([pa.array([sums.ravel()], pa.list_(pa.float64()))], ["sums"])
+        found = blocks.mapInArrow(read, "sums array<double>").collect()
+        return np.sum([r.sums for r in found], axis=0).reshape(-1, len(text_features(None)))
+
+    model = _fit_weights(total)
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for features, _, own in _arrays(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(model.strengths(features[own]))], ["strength"])
+
+    # The quantile between the two strengths that as many texts lie below as are labelled poor.
+    place = (good + poor - 1) * poor / (good + poor) + 1
+    ranked = rank_rows(blocks.mapInArrow(strengths, "strength double"), [F.col("strength")])
+    near = {r.rank: r.strength for r in ranked.where(F.col("rank").isin(int(place), int(place) + 1)).collect()}
+    low = near[int(place)]
+    model.threshold = low + place % 1 * (near.get(int(place) + 1, low) - low)
+    return model
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

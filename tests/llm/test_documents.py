@@ -292,6 +292,17 @@ def test_groups_that_many_ask_are_copied(spark, docs, monkeypatch):
     assert found() == want
 
 
+def test_quality_is_learned_from_all_labels(spark):
+    # Made-up texts for the test: poor ones are rare and shout.
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 1000 == 7, "BUY THIS NOW").otherwise(
+        F.concat(F.lit("a quiet line "), F.col("id").cast("string"))).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 1000 != 7).cast("int").alias("quality"))
+    model = quality.fit_quality(docs, labels)
+    features = quality.np.array([quality.text_features(r.text.encode()) for r in docs.select("text").collect()])
+    assert quality.np.allclose(model.mean, features.mean(axis=0), rtol=1e-9, atol=1e-12)
+    assert quality.quality_scores(docs, model).join(labels, "doc_id").where("predicted != quality").count() == 0
+
+
 def test_quality_without_documents(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.fit_quality(empty, labels)
