@@ -37,3 +37,16 @@ def test_large_vocabularies_are_not_fitted_on_one_machine(spark, tmp_path, monke
     assert isinstance(trained.features_model, FE.VectorTable)
     scored = MO.score(trained.classifiers, FE.featurize(trained.features_model, rows, ["label"]), ["label"])
     assert scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0] > 0.9
+
+
+def test_training_messages_are_joined_with_vectors_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "WORD2VEC_VOCABULARY_LIMIT", 1)
+    joined, mean_vectors = [], FE.mean_vectors
+    monkeypatch.setattr(FE, "mean_vectors", lambda *args: joined.append(args) or mean_vectors(*args))
+    rows = separable_corpus(spark)
+    trained = training.train(spark, rows, str(tmp_path), ("LogisticRegressionModel",))
+    assert len(joined) == 1
+    # A run that finds the features stored fits the same model on them.
+    again = training.train(spark, rows, str(tmp_path), ("LogisticRegressionModel", "NaiveBayesModel"))
+    assert again.loaded == ("LogisticRegressionModel",) and len(joined) == 2
+    assert trained.classifiers.keys() < again.classifiers.keys()
