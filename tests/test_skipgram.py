@@ -39,6 +39,15 @@ def test_large_vocabularies_are_not_fitted_on_one_machine(spark, tmp_path, monke
     assert scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0] > 0.9
 
 
+def test_spark_driver_does_not_hold_a_hundred_thousand_terms(spark, tmp_path):
+    words = F.transform(F.sequence(F.lit(0), F.lit(19)), lambda k: F.concat(F.lit("w"), F.col("id") * 20 + k))
+    rows = spark.range(6000).select((F.col("id") % 2).cast("double").alias("label"),
+                                    F.array_join(words, " ").alias("sentences"))
+    trained = training.train(spark, rows, str(tmp_path), ())
+    assert isinstance(trained.features_model, FE.VectorTable)
+    assert FE.vocabulary_sizes(trained.features_model) == (120_000, 114_000)
+
+
 def test_training_messages_are_joined_with_vectors_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "WORD2VEC_VOCABULARY_LIMIT", 1)
     joined, mean_vectors = [], FE.mean_vectors
