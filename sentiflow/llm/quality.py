@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm import wordhash
 from sentiflow.llm.stored import stored
+from sentiflow.operators.joins import broadcast_if_small
 from sentiflow.operators.ranking import rank_rows
 
 BLOCK = 250             # texts of the more frequent label in a block
@@ -130,16 +131,25 @@ def fit_pairs(features: np.ndarray, good: np.ndarray) -> QualityModel:
     return model
 
 
-def _featurise(df: DataFrame) -> DataFrame:
-    """doc_id, quality, features of the labelled texts."""
+def _featurise(docs: DataFrame) -> DataFrame:
+    """doc_id, features of all texts."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_features(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("quality"), pa.array(rows, pa.list_(pa.float64()))],
-                ["doc_id", "quality", "features"])
-    return (df.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), F.col("text").cast("binary"))
-            .mapInArrow(read, "doc_id long, quality int, features array<double>"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))],
+                                             ["doc_id", "features"])
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+            .mapInArrow(read, "doc_id long, features array<double>"))
+
+
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, features, quality of the labelled texts.
+
+    Features are taken where the texts are, so that only these, a tenth of the size, are shuffled.
+    """
+    marked = (labels.where("quality in (0, 1)")
+              .select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).distinct())
+    return _featurise(docs).join(broadcast_if_small(marked), "doc_id")
 
 
 def _blocks(rows: DataFrame, good: int, poor: int) -> DataFrame:
@@ -166,8 +176,7 @@ def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from all of `labels` (doc_id, quality 0 or 1)."""
-    marked = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    rows = stored(_featurise(docs.select("doc_id", "text").join(marked, "doc_id")), "labelled-features")
+    rows = stored(labelled_features(docs, labels), "labelled-features")
     kinds = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
     good, poor = kinds.get(1, 0), kinds.get(0, 0)
     if not good + poor:

@@ -303,6 +303,13 @@ def test_quality_is_learned_from_all_labels(spark):
     assert quality.quality_scores(docs, model).join(labels, "doc_id").where("predicted != quality").count() == 0
 
 
+def test_texts_are_not_moved_to_their_quality_labels(spark):
+    docs = spark.range(5).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    plan = quality.labelled_features(docs, labels)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")   # a plan shows what is done last first
+
+
 def test_quality_without_documents(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.fit_quality(empty, labels)
