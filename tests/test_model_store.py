@@ -89,6 +89,20 @@ def test_neighbours_are_counted_from_both_places(spark):
     assert {(r.term, r.neighbour): r.n for r in CO.neighbour_counts(df, "terms").collect()} == want
 
 
+def test_pairs_of_neighbours_are_not_stored_to_multiply_them(spark, monkeypatch):
+    texts = [(["a", "b", "a", "c", "d", "e", "f", "g"], 2), (["g", "a"], 1), (["alone"], 3), ([], 1)]
+    df = spark.createDataFrame(texts, "terms array<string>, copies long")
+    want = {}
+    for r in CO.neighbour_counts(df, "terms").collect():
+        want[r.term] = want.get(r.term, 0) + r.n * ord(r.neighbour) / 4
+    monkeypatch.setattr(CO, "neighbour_counts", None)
+    narrow = df.select(F.explode("terms").alias("term")).distinct().select(
+        "term", F.lit(2.0).alias("root"), F.array(F.ascii("term").cast("double")).alias("v"))
+    found = CO._multiplied(CO.places(df, "terms"), narrow, 1).collect()
+    assert {r.term: r.v[0] for r in found} == pytest.approx(want)
+    assert CO.embed(CO.places(df, "terms"), 3).count() == len(want)
+
+
 def test_training_with_cooccurrence_vectors(spark, tmp_path):
     rows = training.training_rows(spark, scale_dir("sf0.001"))
     for loaded in ((), ("LogisticRegressionModel",)):
