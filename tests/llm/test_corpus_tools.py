@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.llm import lexical_search, manifest, url_templates
+from sentiflow.llm.stored import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, place long"
 WORDS = [a + b for a in "ba ke li mo nu ra so ti".split() for b in "dan fel gor hin jup kas".split()]
@@ -156,3 +158,12 @@ def test_like_branches_are_merged(spark):
     found = url_templates.path_templates(spark.createDataFrame(urls, "host string, path string, blocked boolean"))
     assert {r.template for r in found.collect()} == {"/at|de/*", "/fr/*", "/en|es/*"}
     assert url_templates.judged_urls(spark.createDataFrame([], PAGES), ["org/"], []).count() == 0
+
+
+def test_stored_texts_are_compressed_further_than_by_default(spark, tmp_path):
+    words = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda k: F.conv((F.xxhash64("id", k) % 3000).cast("string"), 10, 36))
+    docs = spark.range(0, 5000, 1, 1).select(F.array_join(words, " ").alias("text"))
+    docs.write.option("compression", "zstd").parquet(str(tmp_path / "default"))
+    default, kept = (sum(os.path.getsize(f.removeprefix("file:").replace("//", "/")) for f in df.inputFiles())
+                     for df in (spark.read.parquet(str(tmp_path / "default")), stored(docs, "texts")))
+    assert kept < 0.99 * default
