@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.functions import text as T
 from sentiflow.functions.parse import utc_text
+from sentiflow.operators.partitioning import spread
 from sentiflow.sources import stores
 from sentiflow.streaming import job
 from sentiflow.streaming.fanout import MessageBatchHandler, batch_word_partials, replay_dead_letters
@@ -189,3 +190,16 @@ def test_later_run_adds_what_earlier_runs_stored(spark, landing, tmp_path):
     for run in "ab":
         job.finalize_run(spark, str(tmp_path / run), history, run, exports=shared)
     assert {r.word: r["count"] for r in job.final_totals(spark, shared).collect()} == final
+
+
+def test_one_row_group_is_spread_although_its_file_has_many_splits(spark, tmp_path):
+    path, setting = str(tmp_path / "one-row-group"), "spark.sql.files.maxPartitionBytes"
+    spark.range(20_000).coalesce(1).write.parquet(path)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8000")
+    try:
+        rows = spread(spark.read.parquet(path), 4)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert len(sizes) >= 4 and max(sizes) <= 5_100
