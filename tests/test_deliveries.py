@@ -100,6 +100,17 @@ def test_sessions_shorter_than_a_batch_make_progress(spark, tmp_path):
     assert totals() == before | {"word0": 15}
 
 
+def test_long_runs_of_sessions_merge_their_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "MERGE_EVERY", 2)
+    root, schema = str(tmp_path), "line_id bigint, datetime string, sentences string"
+    for k in range(3):   # made-up messages
+        spark.createDataFrame([(k, "2026-05-01 12:00:00", "thunder")], schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+    job.run_sessions(spark, stream, root, 0.01)
+    assert len(snapshots.merged_parts(spark, f"{root}/word_partials")) >= 2
+    assert [(r.word, r["count"]) for r in job.final_totals(spark, root).collect()] == [("thunder", 3)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_finished_runs_are_merged(spark, scale, tmp_path):
     store = str(tmp_path / "runs")
